@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import MONEY_TOTAL, mean_money, money, money_or_zero
+from storelens.functions.sqltext import exact_mean_money_sql
 from storelens.plans.filters import DEFAULT, SalesFilter
 from storelens.sources.shop import Shop
 
@@ -211,3 +212,123 @@ def order_detail(shop: Shop, order_id: int | None = None) -> DataFrame:
         F.col("price").alias("unit_price"),
         (F.col("amount") * F.col("price")).alias("line_revenue"),
     )
+
+
+# DuckDB reference SQL over the raw tables (registered as views under their names).
+
+SALES_LINES_SQL = """
+SELECT p.id AS position_id, p.orderid AS order_id, o.customer AS customer_id,
+       CAST(o.ordertimestamp AS DATE) AS order_date,
+       CAST(date_trunc('month', o.ordertimestamp) AS DATE) AS order_month,
+       p.articleid AS article_id, pr.id AS product_id, pr.name AS product_name,
+       pr.category, pr.gender AS audience, l.name AS label_name,
+       p.amount AS units, p.price AS unit_price, p.amount * p.price AS revenue
+FROM (SELECT DISTINCT * FROM order_positions) p
+JOIN shop_order o ON o.id = p.orderid
+JOIN articles a ON a.id = p.articleid
+JOIN products pr ON pr.id = a.productid
+JOIN brand_labels l ON l.id = pr.labelid
+WHERE pr.category IS NOT NULL AND pr.gender IS NOT NULL
+"""
+
+DATASET_BOUNDS_SQL = """
+SELECT CAST(min(ordertimestamp) AS DATE) AS first_order_date,
+       CAST(max(ordertimestamp) AS DATE) AS last_order_date
+FROM shop_order
+"""
+
+FILTER_OPTIONS_SQL = """
+SELECT DISTINCT 'category' AS kind, category AS value FROM products WHERE category IS NOT NULL
+UNION SELECT DISTINCT 'label', name FROM brand_labels
+UNION SELECT DISTINCT 'audience', gender FROM products WHERE gender IS NOT NULL
+"""
+
+ORDER_METRICS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL})
+SELECT order_id, customer_id, SUM(units)::BIGINT AS units, SUM(revenue)::DECIMAL(38,2) AS revenue
+FROM lines GROUP BY order_id, customer_id
+"""
+
+
+def overview_sql(lines_sql: str) -> str:
+    """Overview KPIs over the given lines query."""
+    return f"""
+WITH lines AS ({lines_sql}),
+per_order AS (SELECT order_id, SUM(units) AS units, SUM(revenue) AS revenue FROM lines GROUP BY order_id)
+SELECT (SELECT COUNT(DISTINCT order_id) FROM lines)::BIGINT AS orders,
+       (SELECT COUNT(DISTINCT customer_id) FROM lines)::BIGINT AS purchasing_customers,
+       COALESCE(SUM(units), 0)::BIGINT AS units_sold,
+       COALESCE(ROUND(SUM(revenue), 2), 0)::DECIMAL(38,2) AS revenue,
+       COALESCE({exact_mean_money_sql("SUM(revenue)", "COUNT(revenue)")}, 0)::DECIMAL(38,2) AS revenue_per_order
+FROM per_order
+"""
+
+
+OVERVIEW_KPIS_SQL = overview_sql(SALES_LINES_SQL)
+
+OVERVIEW_FILTERED_SQL = overview_sql(
+    SALES_LINES_SQL
+    + """ AND o.ordertimestamp >= TIMESTAMP '2022-01-01' AND o.ordertimestamp < TIMESTAMP '2023-07-01'
+      AND pr.category IN ('tops', 'footwear', 'outerwear', 'accessories')
+      AND pr.gender IN ('women', 'unisex')
+      AND l.name IN (SELECT name FROM brand_labels WHERE id IN (1, 2, 3))"""
+)
+
+OVERVIEW_EMPTY_SQL = overview_sql(SALES_LINES_SQL + " AND FALSE")
+
+
+def sales_by_sql(*keys: str) -> str:
+    """Orders, units and rounded revenue per ``keys`` of the default lines."""
+    k = ", ".join(keys)
+    return f"""
+WITH lines AS ({SALES_LINES_SQL})
+SELECT {k}, COUNT(DISTINCT order_id)::BIGINT AS orders, SUM(units)::BIGINT AS units_sold,
+       ROUND(SUM(revenue), 2)::DECIMAL(38,2) AS revenue
+FROM lines GROUP BY {k}
+"""
+
+
+MONTHLY_SALES_SQL = sales_by_sql("order_month")
+CATEGORY_SALES_SQL = sales_by_sql("category")
+LABEL_SALES_SQL = sales_by_sql("label_name")
+MONTHLY_CATEGORY_SALES_SQL = sales_by_sql("order_month", "category")
+
+TOP_PRODUCTS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+per_product AS (
+  SELECT product_id, any_value(product_name) AS product_name, any_value(category) AS category,
+         COUNT(DISTINCT order_id)::BIGINT AS orders, SUM(units)::BIGINT AS units_sold,
+         ROUND(SUM(revenue), 2)::DECIMAL(38,2) AS revenue
+  FROM lines GROUP BY product_id)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS FIRST, product_id) AS INTEGER) AS rank,
+       product_id, product_name, category, orders, units_sold, revenue
+FROM per_product ORDER BY revenue DESC NULLS FIRST, product_id LIMIT 10
+"""
+
+CUSTOMER_MIX_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+per_customer AS (SELECT customer_id, COUNT(DISTINCT order_id) AS n FROM lines GROUP BY customer_id)
+SELECT CASE WHEN n = 1 THEN 'One-time in selected slice' ELSE 'Repeat in selected slice' END AS customer_type,
+       COUNT(*)::BIGINT AS customers
+FROM per_customer GROUP BY 1
+"""
+
+DISCOUNT_MIX_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+per_order AS (
+  SELECT l.order_id,
+         COALESCE(bool_or(l.unit_price < a.originalprice), FALSE) AS discounted,
+         SUM(l.revenue) AS revenue
+  FROM lines l LEFT JOIN articles a ON a.id = l.article_id GROUP BY l.order_id)
+SELECT discounted, COUNT(*)::BIGINT AS orders, ROUND(SUM(revenue), 2)::DECIMAL(38,2) AS revenue,
+       {exact_mean_money_sql("SUM(revenue)", "COUNT(revenue)")} AS revenue_per_order
+FROM per_order GROUP BY discounted
+"""
+
+ORDER_DETAIL_SQL = """
+WITH p AS (SELECT DISTINCT * FROM order_positions),
+chosen AS (SELECT min(o.id) AS id FROM shop_order o WHERE o.id IN (SELECT orderid FROM p))
+SELECT p.orderid AS order_id, p.id AS position_id, p.articleid AS article_id, p.amount AS units,
+       p.price AS unit_price, p.amount * p.price AS line_revenue
+FROM p JOIN chosen c ON p.orderid = c.id
+"""
