@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import money, ratio_half_up
+from storelens.functions.sqltext import exact_ratio_sql
+from storelens.operators.sales import SALES_LINES_SQL
 
 
 def customer_months(lines: DataFrame) -> DataFrame:
@@ -73,3 +75,33 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.min("order_month").alias("cohort_month"))
     )
+
+
+# DuckDB reference SQL over the raw tables.
+
+COHORT_RETENTION_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+cm AS (SELECT customer_id, order_month, SUM(revenue) AS revenue FROM lines GROUP BY customer_id, order_month),
+firsts AS (SELECT *, min(order_month) OVER (PARTITION BY customer_id) AS cohort_month FROM cm),
+cells AS (
+  SELECT cohort_month,
+         CAST((year(order_month) - year(cohort_month)) * 12 + month(order_month) - month(cohort_month) AS INTEGER)
+           AS cohort_age_month,
+         COUNT(customer_id) AS active, SUM(revenue) AS rev
+  FROM firsts GROUP BY 1, 2),
+base AS (SELECT cohort_month, active AS size0, rev AS rev0 FROM cells WHERE cohort_age_month = 0)
+SELECT c.cohort_month, c.cohort_age_month, COALESCE(b.size0, 0)::BIGINT AS cohort_size,
+       c.active::BIGINT AS active_customers,
+       {exact_ratio_sql("c.active", "b.size0", 2, 100)} AS customer_retention,
+       ROUND(c.rev, 2)::DECIMAL(38,2) AS revenue,
+       {exact_ratio_sql("c.rev", "b.rev0", 2, 100)} AS revenue_retention
+FROM cells c LEFT JOIN base b USING (cohort_month)
+"""
+
+COHORT_KPIS_SQL = f"""
+WITH c AS ({COHORT_RETENTION_SQL})
+SELECT COUNT(DISTINCT cohort_month)::BIGINT AS cohorts,
+       COALESCE(SUM(active_customers) FILTER (WHERE cohort_age_month = 0), 0)::BIGINT AS customers,
+       max(revenue_retention) FILTER (WHERE cohort_age_month > 0) AS peak_revenue_retention
+FROM c
+"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from storelens.functions.numeric import quotient_at_most, quotient_below, ratio_half_up
 from storelens.functions.ranking import global_order, with_row_number
+from storelens.functions.sqltext import exact_ratio_sql
+from storelens.operators.sales import SALES_LINES_SQL
 from storelens.operators.scalars import attach_scalars, one_row
 from storelens.operators.variants import variant_attributes
 from storelens.sources.shop import Shop
@@ -183,3 +185,105 @@ def inventory_kpis(abc: DataFrame, priorities: DataFrame) -> DataFrame:
         F.count_if(F.col("abc_class") == "A").alias("priority_variants_class_a"),
     )
     return one_row(products, variants)
+
+
+# DuckDB reference SQL over the raw tables.
+
+
+def _status_sql(stock: str, units: str) -> str:
+    def below(k: int) -> str:
+        return f"(({units}) > 0 AND 90 * ({stock}) < {k} * ({units})) OR (({units}) < 0 AND 90 * ({stock}) > {k} * ({units}))"
+
+    return f"""CASE WHEN ({stock}) <= 0 THEN 'Critical: out of stock'
+            WHEN COALESCE({units}, 0) = 0 THEN 'No recent sales'
+            WHEN {below(30)} THEN 'High: under 30 days'
+            WHEN {below(60)} THEN 'Medium: under 60 days'
+            ELSE 'Healthy: 60+ days' END"""
+
+
+ARTICLE_STOCK_SQL = """
+SELECT articleid AS article_id, SUM(count)::BIGINT AS units_in_stock, COUNT(*)::BIGINT AS stock_rows
+FROM stock GROUP BY articleid
+"""
+
+PRODUCT_STOCK_SQL = """
+SELECT a.productid AS product_id, SUM(s.count)::BIGINT AS units_in_stock
+FROM articles a LEFT JOIN stock s ON s.articleid = a.id GROUP BY a.productid
+"""
+
+
+def _at_most_sql(cum: str, total: str, pct: int) -> str:
+    return f"((({total}) > 0 AND ({cum}) * 100 <= ({total}) * {pct}) OR (({total}) < 0 AND ({cum}) * 100 >= ({total}) * {pct}))"
+
+
+ABC_PRODUCTS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+last AS (SELECT max(order_date) AS d FROM lines),
+pp AS (
+  SELECT product_id, any_value(product_name) AS product_name, any_value(category) AS category,
+         SUM(units)::BIGINT AS units_sold, ROUND(SUM(revenue), 2)::DECIMAL(38,2) AS revenue,
+         COALESCE(SUM(units) FILTER (WHERE order_date >= (SELECT d FROM last) - 89), 0)::BIGINT AS recent
+  FROM lines GROUP BY product_id),
+ranked AS (
+  SELECT *, SUM(revenue) OVER (ORDER BY revenue DESC NULLS FIRST, product_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         SUM(revenue) OVER () AS total
+  FROM pp),
+ps AS ({PRODUCT_STOCK_SQL}),
+j AS (SELECT r.*, COALESCE(ps.units_in_stock, 0)::BIGINT AS stock FROM ranked r LEFT JOIN ps USING (product_id))
+SELECT product_id, product_name, category, units_sold, revenue,
+       {exact_ratio_sql("revenue", "total", 2, 100)} AS revenue_share_pct,
+       {exact_ratio_sql("cum", "total", 2, 100)} AS cumulative_revenue_pct,
+       CASE WHEN {_at_most_sql("cum", "total", 80)} THEN 'A'
+            WHEN {_at_most_sql("cum", "total", 95)} THEN 'B' ELSE 'C' END AS abc_class,
+       stock AS units_in_stock, recent AS units_sold_last_90_days,
+       {exact_ratio_sql("stock", "recent", 1, 90)} AS estimated_days_of_stock,
+       {_status_sql("stock", "recent")} AS stock_status
+FROM j
+"""
+
+ABC_SUMMARY_SQL = f"""
+WITH a AS ({ABC_PRODUCTS_SQL})
+SELECT abc_class, COUNT(DISTINCT product_id)::BIGINT AS products, SUM(revenue)::DECIMAL(38,2) AS revenue,
+       SUM(units_sold)::BIGINT AS units_sold, SUM(units_in_stock)::BIGINT AS units_in_stock
+FROM a GROUP BY abc_class
+"""
+
+VARIANT_STOCK_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+last AS (SELECT max(order_date) AS d FROM lines),
+rv AS (
+  SELECT article_id, any_value(product_id) AS product_id, any_value(product_name) AS product_name,
+         any_value(category) AS category, SUM(units) AS u
+  FROM lines WHERE order_date >= (SELECT d FROM last) - 89 GROUP BY article_id),
+ast AS (SELECT articleid, SUM(count) AS units FROM stock GROUP BY articleid),
+j AS (
+  SELECT rv.*, c.name AS color, sz.size AS size, COALESCE(ast.units, 0)::BIGINT AS stock
+  FROM rv JOIN articles a ON a.id = rv.article_id JOIN sizes sz ON sz.id = a.size
+  JOIN colors c ON c.id = a.colorid LEFT JOIN ast ON ast.articleid = rv.article_id)
+SELECT article_id, product_id, product_name, category, color, size, stock AS units_in_stock,
+       u::BIGINT AS units_sold_last_90_days,
+       {exact_ratio_sql("stock", "u", 1, 90)} AS estimated_days_of_stock,
+       {_status_sql("stock", "u")} AS stock_status
+FROM j
+"""
+
+VARIANT_STOCK_ABC_SQL = f"""
+WITH v AS ({VARIANT_STOCK_SQL}), a AS ({ABC_PRODUCTS_SQL})
+SELECT v.*, a.abc_class, a.revenue AS product_revenue FROM v LEFT JOIN a USING (product_id)
+"""
+
+RESTOCK_PRIORITIES_SQL = f"""
+WITH v AS ({VARIANT_STOCK_ABC_SQL})
+SELECT *, row_number() OVER (ORDER BY abc_class ASC NULLS LAST, units_in_stock ASC NULLS LAST,
+                                      product_revenue DESC NULLS LAST, article_id ASC NULLS LAST)::BIGINT AS priority
+FROM v WHERE stock_status IN ('Critical: out of stock', 'High: under 30 days')
+"""
+
+INVENTORY_KPIS_SQL = f"""
+WITH a AS ({ABC_PRODUCTS_SQL}), r AS ({RESTOCK_PRIORITIES_SQL})
+SELECT (SELECT COUNT(DISTINCT product_id) FROM a)::BIGINT AS products_sold,
+       (SELECT COUNT(DISTINCT product_id) FROM a WHERE abc_class = 'A')::BIGINT AS class_a_products,
+       (SELECT COUNT(*) FROM r)::BIGINT AS priority_variants,
+       (SELECT COUNT(*) FROM r WHERE abc_class = 'A')::BIGINT AS priority_variants_class_a
+"""

@@ -192,3 +192,112 @@ def quality_kpis(report: DataFrame, bounds: DataFrame) -> DataFrame:
 def quality_failures(report: DataFrame) -> DataFrame:
     """Report rows that need review."""
     return report.filter(F.col("failures") > 0)
+
+
+# DuckDB reference SQL over the raw tables.
+
+CHECK_ORDER_TOTAL_MISMATCH_SQL = """
+WITH p AS (SELECT DISTINCT * FROM order_positions),
+lt AS (SELECT orderid, SUM(amount * price) AS line_total FROM p GROUP BY orderid)
+SELECT o.id AS order_id, o.total, COALESCE(lt.line_total, 0)::DECIMAL(38,2) AS line_total,
+       (o.total - COALESCE(lt.line_total, 0))::DECIMAL(38,2) AS difference
+FROM shop_order o LEFT JOIN lt ON lt.orderid = o.id
+WHERE o.total IS NOT NULL AND abs(o.total - COALESCE(lt.line_total, 0)) > 0.01
+"""
+
+CHECK_ORDERS_WITHOUT_POSITIONS_SQL = """
+SELECT o.id AS order_id, o.customer AS customer_id, o.ordertimestamp
+FROM shop_order o WHERE NOT EXISTS (SELECT 1 FROM order_positions p WHERE p.orderid = o.id)
+"""
+
+CHECK_NONPOSITIVE_QUANTITY_SQL = """
+SELECT DISTINCT id AS position_id, orderid AS order_id, amount
+FROM order_positions WHERE amount IS NULL OR amount <= 0
+"""
+
+CHECK_NONPOSITIVE_PRICE_SQL = """
+SELECT DISTINCT id AS position_id, orderid AS order_id, price
+FROM order_positions WHERE price IS NULL OR price <= 0
+"""
+
+CHECK_ORDERS_MISSING_CUSTOMER_SQL = """
+SELECT o.id AS order_id, o.customer AS customer_id FROM shop_order o
+WHERE o.customer IS NULL OR NOT EXISTS (SELECT 1 FROM shoppers s WHERE s.id = o.customer)
+"""
+
+CHECK_ARTICLES_MISSING_PRODUCT_SQL = """
+SELECT a.id AS article_id, a.productid AS product_id FROM articles a
+WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.id = a.productid)
+"""
+
+CHECK_PRODUCTS_MISSING_LABEL_SQL = """
+SELECT p.id AS product_id, p.labelid AS label_id FROM products p
+WHERE p.labelid IS NULL OR NOT EXISTS (SELECT 1 FROM brand_labels l WHERE l.id = p.labelid)
+"""
+
+CHECK_ARTICLES_MISSING_SIZE_COLOR_SQL = """
+WITH f AS (
+  SELECT a.id AS article_id, a.size AS size_id, a.colorid AS color_id,
+         NOT EXISTS (SELECT 1 FROM sizes s WHERE s.id = a.size) AS missing_size,
+         NOT EXISTS (SELECT 1 FROM colors c WHERE c.id = a.colorid) AS missing_color
+  FROM articles a)
+SELECT * FROM f WHERE missing_size OR missing_color
+"""
+
+CHECK_DUPLICATE_EMAILS_SQL = """
+SELECT lower(trim(email, ' ')) AS email, COUNT(*)::BIGINT AS shoppers
+FROM shoppers WHERE email IS NOT NULL AND trim(email, ' ') <> ''
+GROUP BY 1 HAVING COUNT(*) > 1
+"""
+
+CHECK_INVALID_CURRENT_ADDRESS_SQL = """
+SELECT s.id AS customer_id, s.currentaddressid FROM shoppers s
+WHERE s.currentaddressid IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM addresses a WHERE a.id = s.currentaddressid AND a.customerid = s.id)
+"""
+
+CHECK_NEGATIVE_STOCK_SQL = """
+SELECT id AS stock_id, articleid AS article_id, count FROM stock WHERE count < 0
+"""
+
+CHECK_DUPLICATE_STOCK_SQL = """
+SELECT articleid AS article_id, COUNT(*)::BIGINT AS stock_rows FROM stock GROUP BY articleid HAVING COUNT(*) > 1
+"""
+
+_CHECK_SQL = (
+    CHECK_ORDER_TOTAL_MISMATCH_SQL,
+    CHECK_ORDERS_WITHOUT_POSITIONS_SQL,
+    CHECK_NONPOSITIVE_QUANTITY_SQL,
+    CHECK_NONPOSITIVE_PRICE_SQL,
+    CHECK_ORDERS_MISSING_CUSTOMER_SQL,
+    CHECK_ARTICLES_MISSING_PRODUCT_SQL,
+    CHECK_PRODUCTS_MISSING_LABEL_SQL,
+    CHECK_ARTICLES_MISSING_SIZE_COLOR_SQL,
+    CHECK_DUPLICATE_EMAILS_SQL,
+    CHECK_INVALID_CURRENT_ADDRESS_SQL,
+    CHECK_NEGATIVE_STOCK_SQL,
+    CHECK_DUPLICATE_STOCK_SQL,
+)
+
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+QUALITY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT CAST({order} AS INTEGER) AS test_order, {_sql_text(name)} AS check_name, {_sql_text(area)} AS area,
+       COUNT(*)::BIGINT AS failures, {_sql_text(expectation)} AS expectation,
+       CASE WHEN COUNT(*) = 0 THEN 'Pass' ELSE 'Review' END AS status
+FROM ({sql})"""
+    for (order, name, area, expectation, _), sql in zip(CHECKS, _CHECK_SQL)
+)
+
+QUALITY_KPIS_SQL = f"""
+WITH r AS ({QUALITY_REPORT_SQL})
+SELECT COUNT(*)::BIGINT AS checks_run, COUNT(*) FILTER (WHERE failures > 0)::BIGINT AS checks_to_review,
+       COALESCE(SUM(failures), 0)::BIGINT AS records_detected,
+       (SELECT CAST(max(ordertimestamp) AS DATE) FROM shop_order) AS latest_order_date
+FROM r
+"""
+
+QUALITY_FAILURES_SQL = f"SELECT * FROM ({QUALITY_REPORT_SQL}) WHERE failures > 0"

@@ -18,6 +18,12 @@ from storelens.operators.rfm import SEGMENTS
 from storelens.operators.scalars import one_row
 from storelens.operators.variants import variant_attributes
 from storelens.functions.numeric import money
+from storelens.operators.basket import BASKET_PAIRS_SQL, BASKET_SIZES_SQL
+from storelens.operators.cohort import COHORT_RETENTION_SQL
+from storelens.operators.inventory import ABC_PRODUCTS_SQL
+from storelens.operators.rfm import RFM_CUSTOMERS_SQL
+from storelens.operators.sales import CATEGORY_SALES_SQL, MONTHLY_SALES_SQL, OVERVIEW_KPIS_SQL, SALES_LINES_SQL
+from storelens.operators.variants import VARIANT_DEMAND_SQL
 from storelens.sources.shop import Shop
 
 
@@ -198,3 +204,105 @@ def violation_row(name: str, check: DataFrame) -> DataFrame:
 def validation_checks(checks: dict[str, DataFrame]) -> DataFrame:
     """All invariant checks in one table, one row per check."""
     return reduce(DataFrame.unionByName, [violation_row(n, c) for n, c in checks.items()])
+
+
+# DuckDB reference SQL over the raw tables.
+
+BASELINE_TOTALS_SQL = """
+WITH p AS (SELECT DISTINCT * FROM order_positions)
+SELECT COUNT(DISTINCT p.orderid)::BIGINT AS orders, COUNT(DISTINCT o.customer)::BIGINT AS purchasing_customers,
+       SUM(p.amount)::BIGINT AS units_sold, ROUND(SUM(p.amount * p.price), 2)::DECIMAL(38,2) AS revenue
+FROM p JOIN shop_order o ON o.id = p.orderid
+"""
+
+JOIN_ROWCOUNT_CHECK_SQL = """
+WITH p AS (SELECT DISTINCT * FROM order_positions),
+b AS (SELECT COUNT(*) AS n FROM p),
+a AS (SELECT COUNT(*) AS n FROM p JOIN articles ar ON ar.id = p.articleid JOIN products pr ON pr.id = ar.productid)
+SELECT b.n::BIGINT AS rows_before, a.n::BIGINT AS rows_after, b.n = a.n AS counts_match FROM b, a
+"""
+
+RECONCILE_OVERVIEW_SQL = f"""
+WITH o AS ({OVERVIEW_KPIS_SQL}),
+m AS (SELECT COALESCE(SUM(units_sold), 0) AS u, COALESCE(SUM(revenue), 0) AS r, COUNT(*) AS n,
+             COALESCE(SUM(orders), 0) AS ord FROM ({MONTHLY_SALES_SQL})),
+c AS (SELECT COALESCE(SUM(units_sold), 0) AS u, COALESCE(SUM(revenue), 0) AS r, COUNT(*) AS n FROM ({CATEGORY_SALES_SQL}))
+SELECT ((m.u <> o.units_sold)::INT + (c.u <> o.units_sold)::INT)::BIGINT AS units_violations,
+       ((abs(m.r - o.revenue) > 0.005 * (m.n + 1))::INT + (abs(c.r - o.revenue) > 0.005 * (c.n + 1))::INT)::BIGINT
+         AS revenue_violations,
+       (m.ord < o.orders)::INT::BIGINT AS orders_violations
+FROM o, m, c
+"""
+
+COHORT_INVARIANTS_SQL = f"""
+WITH c AS ({COHORT_RETENTION_SQL}), lines AS ({SALES_LINES_SQL})
+SELECT abs(COALESCE((SELECT SUM(cohort_size) FROM c WHERE cohort_age_month = 0), 0)
+           - (SELECT COUNT(DISTINCT customer_id) FROM lines))::BIGINT AS customer_violations,
+       ((SELECT COUNT(*) FROM (SELECT cohort_month FROM c GROUP BY 1 HAVING COUNT(*) FILTER (WHERE cohort_age_month = 0) = 0))
+        + (SELECT COUNT(*) FROM c WHERE cohort_age_month = 0 AND cohort_size > 0 AND customer_retention <> 100))::BIGINT
+         AS month0_violations,
+       (SELECT COUNT(*) FROM c WHERE customer_retention < 0 OR customer_retention > 100
+                                  OR active_customers > cohort_size)::BIGINT AS range_violations
+"""
+
+RFM_INVARIANTS_SQL = f"""
+WITH r AS ({RFM_CUSTOMERS_SQL})
+SELECT (COUNT(*) - COUNT(DISTINCT customer_id) - max((customer_id IS NULL)::INT))::BIGINT AS row_violations,
+       COUNT(*) FILTER (WHERE recency_score IS NULL OR frequency_score IS NULL OR monetary_score IS NULL
+                        OR recency_score NOT BETWEEN 1 AND 4 OR frequency_score NOT BETWEEN 1 AND 4
+                        OR monetary_score NOT BETWEEN 1 AND 4)::BIGINT AS score_violations,
+       COUNT(*) FILTER (WHERE segment IS NULL OR segment NOT IN ('Champions', 'Loyal customers',
+         'Potential loyalists', 'New customers', 'At risk', 'Hibernating', 'Needs attention'))::BIGINT
+         AS segment_violations,
+       COUNT(*) FILTER (WHERE rfm_code IS DISTINCT FROM concat(recency_score, frequency_score, monetary_score))::BIGINT
+         AS code_violations
+FROM r
+"""
+
+BASKET_INVARIANTS_SQL = f"""
+WITH s AS ({BASKET_SIZES_SQL}), p AS ({BASKET_PAIRS_SQL})
+SELECT abs(COALESCE((SELECT SUM(orders * pairs_per_order) FROM s), 0)
+           - COALESCE((SELECT SUM(pair_order_count) FROM p), 0))::BIGINT AS pair_count_violations,
+       (SELECT COUNT(*) FROM p WHERE support_pct NOT BETWEEN 0 AND 100 OR confidence_a_to_b_pct NOT BETWEEN 0 AND 100
+          OR confidence_b_to_a_pct NOT BETWEEN 0 AND 100 OR lift < 0)::BIGINT AS range_violations
+"""
+
+ABC_INVARIANTS_SQL = f"""
+WITH a AS ({ABC_PRODUCTS_SQL}), o AS ({OVERVIEW_KPIS_SQL}),
+nn AS (
+  SELECT cumulative_revenue_pct AS pct,
+         lag(cumulative_revenue_pct) OVER (ORDER BY revenue DESC NULLS FIRST, product_id) AS prev,
+         row_number() OVER (ORDER BY revenue DESC NULLS FIRST, product_id) AS rn
+  FROM a WHERE cumulative_revenue_pct IS NOT NULL)
+SELECT ((SELECT COUNT(*) FROM a) - (SELECT COUNT(DISTINCT product_id) FROM a))::BIGINT AS product_violations,
+       (abs(COALESCE((SELECT SUM(revenue) FROM a), 0) - o.revenue) > 0.005 * ((SELECT COUNT(*) FROM a) + 1))::INT::BIGINT
+         AS revenue_violations,
+       (SELECT COUNT(*) FROM nn WHERE pct < prev)::BIGINT AS monotone_violations,
+       (o.revenue > 0 AND COALESCE((SELECT pct FROM nn ORDER BY rn DESC LIMIT 1) <> 100, TRUE))::INT::BIGINT
+         AS end_violations
+FROM o
+"""
+
+VARIANT_INVARIANTS_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}), d AS ({VARIANT_DEMAND_SQL}), o AS ({OVERVIEW_KPIS_SQL}),
+v AS (SELECT COALESCE(SUM(l.units), 0) AS u FROM lines l JOIN articles a ON a.id = l.article_id
+      WHERE EXISTS (SELECT 1 FROM sizes s WHERE s.id = a.size) AND EXISTS (SELECT 1 FROM colors c WHERE c.id = a.colorid))
+SELECT (COALESCE((SELECT SUM(units_sold) FROM d), 0) <> v.u)::INT::BIGINT AS units_violations,
+       (o.units_sold - v.u)::BIGINT AS lost_units
+FROM v, o
+"""
+
+
+VALIDATION_CHECKS_SQL = f"""
+WITH checks AS (
+  SELECT 'join_rowcount_check' AS check_name, (NOT counts_match)::INT::BIGINT AS violations FROM ({JOIN_ROWCOUNT_CHECK_SQL})
+  UNION ALL SELECT 'reconcile_overview', units_violations + revenue_violations + orders_violations FROM ({RECONCILE_OVERVIEW_SQL})
+  UNION ALL SELECT 'cohort_invariants', customer_violations + month0_violations + range_violations FROM ({COHORT_INVARIANTS_SQL})
+  UNION ALL SELECT 'rfm_invariants', row_violations + score_violations + segment_violations + code_violations
+            FROM ({RFM_INVARIANTS_SQL})
+  UNION ALL SELECT 'basket_invariants', pair_count_violations + range_violations FROM ({BASKET_INVARIANTS_SQL})
+  UNION ALL SELECT 'abc_invariants', product_violations + revenue_violations + monotone_violations + end_violations
+            FROM ({ABC_INVARIANTS_SQL})
+  UNION ALL SELECT 'variant_invariants', units_violations FROM ({VARIANT_INVARIANTS_SQL}))
+SELECT check_name, violations::BIGINT AS violations, violations = 0 AS passed FROM checks
+"""

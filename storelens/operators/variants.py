@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.numeric import money
+from storelens.operators.sales import SALES_LINES_SQL
 from storelens.operators.scalars import one_row
 from storelens.sources.shop import Shop
 
@@ -85,3 +86,46 @@ def variant_kpis(demand: DataFrame, sizes: DataFrame, colors: DataFrame) -> Data
     """Total units and the top (category, size) and (category, color) by units."""
     total = demand.agg(F.coalesce(F.sum("units_sold"), F.lit(0)).cast("long").alias("total_units"))
     return one_row(total, _top_of(sizes, "size", "size"), _top_of(colors, "color", "color"))
+
+
+# DuckDB reference SQL over the raw tables.
+
+VARIANT_DEMAND_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL})
+SELECT l.category, sz.size, c.name AS color, SUM(l.units)::BIGINT AS units_sold,
+       COUNT(DISTINCT l.order_id)::BIGINT AS orders, ROUND(SUM(l.revenue), 2)::DECIMAL(38,2) AS revenue
+FROM lines l JOIN articles a ON a.id = l.article_id
+JOIN sizes sz ON sz.id = a.size JOIN colors c ON c.id = a.colorid
+GROUP BY 1, 2, 3
+"""
+
+
+def demand_by_sql(attribute: str) -> str:
+    """Units and revenue of variant demand per (category, attribute)."""
+    return f"""
+WITH d AS ({VARIANT_DEMAND_SQL})
+SELECT category, {attribute}, SUM(units_sold)::BIGINT AS units_sold, SUM(revenue)::DECIMAL(38,2) AS revenue
+FROM d WHERE category IS NOT NULL AND {attribute} IS NOT NULL GROUP BY 1, 2
+"""
+
+
+SIZE_DEMAND_SQL = demand_by_sql("size")
+COLOR_DEMAND_SQL = demand_by_sql("color")
+
+TOP_COLOR_COMBOS_SQL = f"""
+WITH c AS ({COLOR_DEMAND_SQL})
+SELECT CAST(row_number() OVER (ORDER BY units_sold DESC NULLS LAST, category, color) AS INTEGER) AS rank,
+       category, color, category || ' / ' || color AS combo, units_sold, revenue
+FROM c ORDER BY units_sold DESC NULLS LAST, category, color LIMIT 30
+"""
+
+VARIANT_KPIS_SQL = f"""
+WITH d AS ({VARIANT_DEMAND_SQL}),
+s AS (SELECT * FROM ({SIZE_DEMAND_SQL}) ORDER BY units_sold DESC NULLS LAST, category, size LIMIT 1),
+c AS (SELECT * FROM ({COLOR_DEMAND_SQL}) ORDER BY units_sold DESC NULLS LAST, category, color LIMIT 1)
+SELECT (SELECT COALESCE(SUM(units_sold), 0) FROM d)::BIGINT AS total_units,
+       (SELECT category FROM s) AS top_size_category, (SELECT size FROM s) AS top_size,
+       (SELECT units_sold FROM s)::BIGINT AS top_size_units,
+       (SELECT category FROM c) AS top_color_category, (SELECT color FROM c) AS top_color,
+       (SELECT units_sold FROM c)::BIGINT AS top_color_units
+"""
