@@ -397,3 +397,23 @@ def validation_run(spark: SparkSession, source: str, output: str | None = None)
         ),
     }
     return replace_table(validation.validation_checks(checks), join_path(out, "validation_checks"))
+
+
+# Approximate figures and learned segments ---------------------------------------------
+
+def approx_monthly_customers_report(spark: SparkSession, source: str) -> DataFrame:
+    from storelens.operators.approx import approx_monthly_customers
+
+    return approx_monthly_customers(_lines(spark, source)[1])
+
+
+def approx_order_value_quantiles_report(spark: SparkSession, source: str) -> DataFrame:
+    from storelens.operators.approx import approx_order_value_quantiles
+
+    return approx_order_value_quantiles(_lines(spark, source)[1])
+
+
+def rfm_kmeans_segments_report(spark: SparkSession, source: str) -> DataFrame:
+    from storelens.operators.clustering import rfm_kmeans_segments
+
+    return rfm_kmeans_segments(_lines(spark, source)[1])
