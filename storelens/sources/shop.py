@@ -122,19 +122,24 @@ def read_jdbc_table(
     lower_bound: int = 0,
     upper_bound: int = 0,
     num_partitions: int = 1,
+    db_table: str | None = None,
 ) -> DataFrame:
     """Read one shop table straight from the operational database over JDBC.
 
+    ``name`` selects the declared schema (``shop_order``, ...); ``db_table`` is the table
+    name in the database when it differs (for example ``webshop."order"``).
+
     Large tables should be split on their id column (``num_partitions`` > 1 with the id
     range) so that the database is read by many tasks in parallel.  The result is cast
     to the declared schema so the rest of the library sees the same types as for Parquet.
     """
     from pyspark.sql import functions as F
 
+    table = db_table or name
     if num_partitions > 1:
         df = spark.read.jdbc(
             url,
-            name,
+            table,
             column=partition_column,
             lowerBound=lower_bound,
             upperBound=upper_bound,
@@ -142,6 +147,6 @@ def read_jdbc_table(
             properties=properties,
         )
     else:
-        df = spark.read.jdbc(url, name, properties=properties)
+        df = spark.read.jdbc(url, table, properties=properties)
     schema = schemas.TABLES[name]
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
