@@ -127,7 +127,7 @@ def read_jdbc_table(
     """Read one shop table straight from the operational database over JDBC.
 
     ``name`` selects the declared schema (``shop_order``, ...); ``db_table`` is the table
-    name in the database when it differs (for example ``webshop."order"``).
+    name in the database when it differs (for example ``shop."order"``).
 
     Large tables should be split on their id column (``num_partitions`` > 1 with the id
     range) so that the database is read by many tasks in parallel.  The result is cast
