@@ -77,3 +77,37 @@ def test_kmeans_assigns_nearest_centre(spark, small_dir):
     assert within < ((x - x.mean(axis=0)) ** 2).sum()
     by_value = merged.groupby("cluster")["monetary"].apply(lambda s: s.astype(float).mean())
     assert list(by_value.sort_values().index) == [0, 1, 2]
+
+
+def _landing_copy(spark, source: str, landing: str, names, cut, part: int) -> None:
+    """Write part 1 (created before ``cut``) or part 2 of each table as new files in its landing folder."""
+    from pyspark.sql import functions as F
+
+    for name in names:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        chosen = df.filter(F.col("created") < F.lit(cut)) if part == 1 else df.filter(F.col("created") >= F.lit(cut))
+        chosen.write.mode("append").parquet(f"{landing}/{name}")
+
+
+def test_streams_resume_across_file_drops(spark, odd_dir):
+    import datetime as dt
+
+    landing = _scratch()
+    for name in ("products", "articles", "brand_labels", "sizes", "colors", "stock", "shoppers", "addresses"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{landing}/{name}")
+    cut = dt.datetime(2022, 9, 1)
+    tables = ("shop_order", "order_positions")
+    _landing_copy(spark, odd_dir, landing, tables, cut, 1)
+    out_monthly, out_quality = _scratch(), _scratch()
+    first = shop_streams.stream_monthly_sales(spark, landing, out_monthly).count()
+    shop_streams.stream_quality_counts(spark, landing, out_quality)
+    # The second drop repeats some positions of the first (a replayed delivery).
+    _landing_copy(spark, odd_dir, landing, tables, cut, 2)
+    spark.read.parquet(f"{odd_dir}/order_positions.parquet").limit(50).write.mode("append").parquet(
+        f"{landing}/order_positions"
+    )
+    monthly = shop_streams.stream_monthly_sales(spark, landing, out_monthly)
+    assert monthly.count() >= first
+    assert_same_rows(monthly, odd_dir, shop_streams.STREAM_MONTHLY_SALES_SQL)
+    quality_counts = shop_streams.stream_quality_counts(spark, landing, out_quality)
+    assert_same_rows(quality_counts, odd_dir, shop_streams.STREAM_QUALITY_COUNTS_SQL)
