@@ -47,8 +47,23 @@ def product_stock(shop: Shop) -> DataFrame:
     )
 
 
-def _last_day(lines: DataFrame) -> DataFrame:
-    return lines.agg(F.max("order_date").alias("_last_day"))
+def daily_article_sales(lines: DataFrame) -> DataFrame:
+    """Units and exact revenue per (article, order day), with the article's product.
+
+    The ABC and variant-stock tables both start from this one aggregate (identical plans
+    share one exchange), and the last order day is read from it instead of rescanning lines.
+    """
+    return lines.groupBy("article_id", "order_date").agg(
+        F.first("product_id").alias("product_id"),
+        F.first("product_name").alias("product_name"),
+        F.first("category").alias("category"),
+        F.sum("units").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+
+
+def _last_day(daily: DataFrame) -> DataFrame:
+    return daily.agg(F.max("order_date").alias("_last_day"))
 
 
 def _is_recent(day: Column) -> Column:
@@ -73,7 +88,8 @@ def days_of_stock(stock: Column, recent_units: Column) -> Column:
 
 def abc_products(lines: DataFrame, shop: Shop, num_partitions: int | None = None) -> DataFrame:
     """Per sold product: revenue share, cumulative share, ABC class and stock cover."""
-    dated = attach_scalars(lines, _last_day(lines))
+    daily = daily_article_sales(lines)
+    dated = attach_scalars(daily, _last_day(daily))
     per_product = dated.groupBy("product_id").agg(
         F.first("product_name").alias("product_name"),
         F.first("category").alias("category"),
@@ -89,7 +105,8 @@ def abc_products(lines: DataFrame, shop: Shop, num_partitions: int | None = None
         running_sums={"cumulative_revenue": F.col("revenue")},
         num_partitions=num_partitions,
     )
-    total = per_product.agg(F.sum("revenue").alias("_total"))
+    # Read from the checkpointed ranking, so the per-product aggregate is not recomputed.
+    total = ranked.agg(F.sum("revenue").alias("_total"))
     stocked = attach_scalars(ranked, total).join(product_stock(shop), "product_id", "left")
     stock = F.coalesce(F.col("units_in_stock"), F.lit(0)).cast("long")
     recent = F.col("units_sold_last_90_days")
@@ -125,7 +142,8 @@ def abc_summary(abc: DataFrame) -> DataFrame:
 
 def variant_stock(lines: DataFrame, shop: Shop) -> DataFrame:
     """Stock cover per article sold in the last 90 days of the slice with size and color."""
-    dated = attach_scalars(lines, _last_day(lines))
+    daily = daily_article_sales(lines)
+    dated = attach_scalars(daily, _last_day(daily))
     recent = (
         dated.filter(_is_recent(F.col("order_date")))
         .groupBy("article_id")
