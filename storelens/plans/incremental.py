@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from storelens.operators import sales
 from storelens.plans.storage import join_path, materialize, scratch_folder
 from storelens.sources import schemas
-from storelens.sources.shop import load_shop, read_table, shop_from_tables
+from storelens.sources.shop import load_shop, read_table
 
 ID_RANGE = "id_range"
 DEFAULT_RANGE_WIDTH = 1_000_000
@@ -124,6 +124,40 @@ def _curated_positions(spark: SparkSession, table: str) -> DataFrame:
     return current.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ORDER_POSITIONS.fields])
 
 
+def touched_values(batch: DataFrame, key: str) -> list:
+    """Distinct ``key`` values of a batch: calendar months or days, a short bounded list."""
+    return [row[key] for row in batch.select(key).distinct().collect()]
+
+
+def append_and_refresh(batch_lines: DataFrame, lines_table: str, result_table: str, key: str, summarize) -> None:
+    """Add a batch's lines to a store partitioned by ``key``; recompute only the keys it touched.
+
+    Lines are appended to ``lines_table``; the touched partitions are read back (partition
+    pruning), de-duplicated by position id - so a replayed batch changes nothing - and
+    summarised, and the result replaces just those partitions of ``result_table``.  The
+    cost of a batch follows its own size and the size of the partitions it touches, not
+    the whole history.
+    """
+    # The batch is used twice (its keys, then the append); keep it for that span only.
+    batch_lines = batch_lines.persist()
+    try:
+        keys = touched_values(batch_lines, key)
+        if keys:
+            batch_lines.write.mode("append").partitionBy(key).parquet(lines_table)
+    finally:
+        batch_lines.unpersist()
+    if not keys:
+        return
+    spark = batch_lines.sparkSession
+    stored = spark.read.parquet(lines_table).filter(F.col(key).isin(keys)).dropDuplicates(["position_id"])
+    (
+        summarize(stored).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key)
+        .parquet(result_table)
+    )
+
+
 def upsert_monthly_sales(
     spark: SparkSession,
     source: str,
@@ -133,41 +167,43 @@ def upsert_monthly_sales(
 ) -> DataFrame:
     """Keep a stored monthly sales table current as position batches arrive.
 
-    Each batch is merged into the curated positions; the order months it touches are
-    recomputed from all positions loaded so far and replace those months in the stored
-    table (partitioned by month).  Returns the stored table.
+    Each batch's positions are joined to their orders and the (filtered) catalog and
+    appended to a line store partitioned by order month; the months the batch touches
+    are recomputed from that store and replace those months in the stored table.  A
+    commit record per batch lets a stopped run resume.  Returns the stored table.
     """
     output = output or scratch_folder(spark, "monthly")
-    positions_table = join_path(output, "positions")
+    lines_table = join_path(output, "lines")
     monthly_table = join_path(output, "monthly_sales")
     state = join_path(output, "_load_state")
-    raw = load_shop(spark, source)
+    shop = load_shop(spark, source)
+    orders = shop.orders.select(
+        F.col("id").alias("order_id"),
+        F.col("customer").alias("customer_id"),
+        F.trunc(F.to_date("ordertimestamp"), "month").alias("order_month"),
+    )
+    catalog = sales.catalog(shop)
     done = 0
-    for number, start, end in batches(raw.raw_positions, committed_until(spark, state), unit):
+    for number, start, end in batches(shop.raw_positions, committed_until(spark, state), unit):
         if max_batches is not None and done >= max_batches:
             break
-        batch = _window(raw.raw_positions, start, end)
-        merge_by_id(spark, batch, positions_table)
-        touched = (
-            batch.join(raw.orders.select(F.col("id").alias("orderid"), "ordertimestamp"), "orderid")
-            .select(F.trunc(F.to_date("ordertimestamp"), "month").alias("order_month"))
-            .distinct()
+        batch = _window(shop.raw_positions, start, end).dropDuplicates(["id"]).select(
+            F.col("id").alias("position_id"),
+            F.col("orderid").alias("order_id"),
+            F.col("articleid").alias("article_id"),
+            F.col("amount").alias("units"),
+            (F.col("amount") * F.col("price")).alias("revenue"),
         )
-        tables = {name: raw.table(name) for name in schemas.TABLES}
-        tables["order_positions"] = _curated_positions(spark, positions_table)
-        lines = sales.sales_lines(shop_from_tables(tables, curated=True))
-        recomputed = sales.monthly_sales(lines.join(F.broadcast(touched), "order_month", "left_semi"))
-        (
-            recomputed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month")
-            .parquet(monthly_table)
+        batch_lines = batch.join(catalog.select("article_id"), "article_id").join(orders, "order_id")
+        append_and_refresh(
+            batch_lines.withColumn("batch", F.lit(number)), lines_table, monthly_table, "order_month",
+            sales.monthly_sales,
         )
         commit(spark, state, number, end)
         done += 1
     stored = _read_or_none(spark, monthly_table)
     if stored is None:
-        return sales.monthly_sales(sales.sales_lines(raw)).limit(0)
+        return sales.monthly_sales(sales.sales_lines(shop)).limit(0)
     return stored.select(
         F.col("order_month").cast("date").alias("order_month"), "orders", "units_sold", "revenue"
     )

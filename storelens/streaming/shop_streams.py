@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import sales
+from storelens.plans.incremental import append_and_refresh
 from storelens.plans.storage import join_path, scratch_folder
 from storelens.sources import schemas
 from storelens.sources.shop import load_shop
@@ -45,31 +46,11 @@ def _run_to_end(query_writer, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _replace_keys(result: DataFrame, table: str, key: str) -> None:
-    (
-        result.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(table)
-    )
-
-
-def _touched_keys(batch: DataFrame, key: str) -> list:
-    # One value per calendar month or day present in the micro-batch: a small, bounded list.
-    return [row[key] for row in batch.select(key).distinct().collect()]
-
-
 def _keyed_refresh(lines_table: str, result_table: str, key: str, summarize):
-    """foreachBatch handler: append the batch's lines, recompute the keys it touched."""
+    """foreachBatch handler: append the micro-batch's lines, recompute the keys it touched."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keys = _touched_keys(batch, key)
-        if not keys:
-            return
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(key).parquet(lines_table)
-        spark = batch.sparkSession
-        stored = spark.read.parquet(lines_table).filter(F.col(key).isin(keys)).dropDuplicates(["position_id"])
-        _replace_keys(summarize(stored), result_table, key)
+        append_and_refresh(batch.withColumn("batch", F.lit(batch_id)), lines_table, result_table, key, summarize)
 
     return handle
 
