@@ -36,7 +36,8 @@ def order_total_mismatch(shop: Shop) -> DataFrame:
 
 def orders_without_positions(shop: Shop) -> DataFrame:
     """Orders that have no position at all."""
-    ordered = shop.raw_positions.select(F.col("orderid").alias("id"))
+    # Distinct ids first: partial aggregation absorbs an order with a huge number of positions.
+    ordered = shop.raw_positions.select(F.col("orderid").alias("id")).distinct()
     return shop.orders.join(ordered, "id", "left_anti").select(
         F.col("id").alias("order_id"), F.col("customer").alias("customer_id"), "ordertimestamp"
     )

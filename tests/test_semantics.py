@@ -160,3 +160,27 @@ def test_quality_edges(spark):
     report = quality.quality_report(shop).orderBy("test_order").collect()
     assert [r["test_order"] for r in report] == list(range(1, 13))
     assert report[5]["status"] == "Pass" and report[0]["status"] == "Review"
+
+
+def test_segment_rules_first_match(spark):
+    from itertools import product
+
+    codes = list(product(range(1, 5), repeat=3))
+    df = spark.createDataFrame(codes, "r int, f int, m int")
+    got = {(r["r"], r["f"], r["m"]): r["s"] for r in df.select(
+        "r", "f", "m", rfm.segment_of(F.col("r"), F.col("f"), F.col("m")).alias("s")).collect()}
+    assert got[(4, 4, 4)] == "Champions"
+    assert got[(4, 4, 1)] == "Loyal customers"  # F=4, R>=2 before the R=4 rules that need M>=3
+    assert got[(3, 2, 1)] == "Potential loyalists"
+    assert got[(4, 1, 4)] == "New customers"
+    assert got[(2, 3, 1)] == "At risk" and got[(1, 1, 1)] == "Hibernating"
+    # Only recency 3 with frequency 1 falls through to the last rule.
+    assert {k[:2] for k, v in got.items() if v == "Needs attention"} == {(3, 1)}
+
+
+def test_pairs_use_binary_string_order(spark):
+    cat = basic_catalog(categories=("apple", "Zebra"))
+    shop = make_shop(spark, shop_order=[_order(1, 1, T0)],
+                     order_positions=[_pos(1, 1, 101), _pos(2, 1, 102)], **cat)
+    p = basket.basket_pairs(sales.sales_lines(shop)).first()
+    assert (p["category_a"], p["category_b"]) == ("Zebra", "apple")
