@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.scalars import attach_scalars
 from storelens.sources.shop import Shop
 
 PASS = "Pass"
@@ -187,7 +188,7 @@ def quality_kpis(report: DataFrame, bounds: DataFrame) -> DataFrame:
         F.count_if(F.col("failures") > 0).alias("checks_to_review"),
         F.coalesce(F.sum("failures"), F.lit(0)).cast("long").alias("records_detected"),
     )
-    return summary.crossJoin(bounds.select(F.col("last_order_date").alias("latest_order_date")))
+    return attach_scalars(summary, bounds.select(F.col("last_order_date").alias("latest_order_date")))
 
 
 def quality_failures(report: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import basket, cohort, inventory, quality, rfm, sales, variants
+from storelens.operators.scalars import one_row
 from storelens.plans.storage import join_path, replace_table, scratch_folder
 from storelens.sources import schemas
 from storelens.sources.shop import load_shop, table_path, unique_positions
@@ -37,8 +38,7 @@ def schema_problems(found, declared) -> list[str]:
 
 def _count_row(label_col: str, label: str, **counts: DataFrame) -> DataFrame:
     frames = [df.agg(F.count(F.lit(1)).alias(name)) for name, df in counts.items()]
-    row = reduce(lambda a, b: a.crossJoin(b), frames)
-    return row.select(F.lit(label).alias(label_col), *counts.keys())
+    return one_row(*frames).select(F.lit(label).alias(label_col), *counts.keys())
 
 
 def ingest_shop_tables(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
