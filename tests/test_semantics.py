@@ -184,3 +184,25 @@ def test_pairs_use_binary_string_order(spark):
                      order_positions=[_pos(1, 1, 101), _pos(2, 1, 102)], **cat)
     p = basket.basket_pairs(sales.sales_lines(shop)).first()
     assert (p["category_a"], p["category_b"]) == ("Zebra", "apple")
+
+
+def test_stock_ignores_filter_and_zero_recent_units(spark):
+    cat = basic_catalog(categories=("tops", "shoes"))
+    cat["articles"].append({"id": 201, "productid": 1, "colorid": 1, "size": 1, "originalprice": money(10),
+                            "taxrate": money(19), "currentlyactive": True, "created": T0})
+    stock = [{"id": 1, "articleid": 101, "count": 5, "created": T0},
+             {"id": 2, "articleid": 201, "count": 7, "created": T0},
+             {"id": 3, "articleid": 102, "count": 3, "created": T0}]
+    # A sale and its return on the same day: the article's recent units sum to 0.
+    positions = [_pos(1, 1, 101, 1, 10), _pos(2, 1, 101, -1, 10), _pos(3, 1, 102, 2, 10)]
+    shop = make_shop(spark, shop_order=[_order(1, 1, T0)], order_positions=positions, stock=stock, **cat)
+    lines = sales.sales_lines(shop, SalesFilter.of(categories=["tops"]))
+    abc = inventory.abc_products(lines, shop).first()
+    # Stock counts the unsold article 201 too, and is not limited by the category filter.
+    assert abc["units_in_stock"] == 12 and abc["stock_status"] == "No recent sales"
+    assert abc["estimated_days_of_stock"] is None
+    variant = inventory.variant_stock(lines, shop).first()
+    assert (variant["article_id"], variant["units_sold_last_90_days"], variant["stock_status"]) == (
+        101, 0, "No recent sales")
+    stock_per_product = {r["product_id"]: r["units_in_stock"] for r in inventory.product_stock(shop).collect()}
+    assert stock_per_product == {1: 12, 2: 3}
