@@ -1,16 +1,16 @@
 """Structured Streaming versions of the sales and quality reports.
 
 Orders and positions arrive as file streams (a landing folder per table, or one
-Parquet file).  Positions are de-duplicated by id in streaming state, so a delivery
-repeated in any later micro-batch counts once.  Results that need distinct counts are
-kept current with ``foreachBatch``: each micro-batch appends its new lines to a lines
-table and recomputes only the result keys (months, days) that the batch touched,
-replacing those partitions of the result table.  The streaming checkpoint records every
-committed micro-batch, so a restarted query resumes where it stopped; recomputation
-de-duplicates lines by position id, so a replayed batch changes nothing.
-
-State for exact de-duplication and for the unbounded order/position join grows with
-the number of distinct ids; on a cluster use the RocksDB state store provider.
+Parquet file).  Results that need distinct counts are kept current with
+``foreachBatch``: each micro-batch appends its new rows to a store partitioned by month
+and recomputes only the months it touched, replacing those partitions of the result
+table.  Recomputation de-duplicates by position id, so a delivery repeated in any later
+micro-batch - or a replayed micro-batch - counts once.  The streaming checkpoint records
+every committed micro-batch, so a restarted query resumes where it stopped.
+
+The monthly stream joins positions to orders however late either arrives, so that join
+(and the id de-duplication in front of it, which keeps copies out of the join state)
+holds state growing with distinct ids; on a cluster use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -102,7 +102,7 @@ def _stored(spark: SparkSession, table: str, key: str, columns: list[str]) -> Da
 
 
 def _quality_counts(positions: DataFrame) -> DataFrame:
-    return positions.groupBy(F.to_date("created").alias("load_day")).agg(
+    return positions.groupBy("load_month", "load_day").agg(
         F.count(F.lit(1)).alias("positions"),
         F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("bad_quantity"),
         F.count_if(F.col("price").isNull() | (F.col("price") <= 0)).alias("bad_price"),
@@ -112,19 +112,24 @@ def _quality_counts(positions: DataFrame) -> DataFrame:
 def stream_quality_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Per load day: positions received and those failing the quantity and price checks.
 
-    The aggregate has one row per load day, so it is emitted whole (complete mode) and
-    the stored table is replaced on every trigger.
+    Each micro-batch appends its positions to a store partitioned by load day and
+    recomputes the days it touched.  Repeated deliveries of a position share its load
+    time, so de-duplicating by id within the touched days is exact; it runs as a batch
+    aggregate with map-side combining, so even a very frequently repeated id never
+    concentrates in one task, and no ever-growing de-duplication state is kept.
     """
     output = output or scratch_folder(spark, "stream-quality")
     result_table = join_path(output, "quality_counts")
-    counts = _quality_counts(read_stream(spark, source, "order_positions").dropDuplicates(["id"]))
-
-    def replace(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_table)
-
-    _run_to_end(
-        counts.writeStream.outputMode("complete").foreachBatch(replace), join_path(output, "_checkpoint")
+    positions = read_stream(spark, source, "order_positions").select(
+        F.col("id").alias("position_id"),
+        "amount",
+        "price",
+        F.to_date("created").alias("load_day"),
+        F.trunc(F.to_date("created"), "month").alias("load_month"),
     )
+    # Stored by load month, so a micro-batch rewrites a few partitions rather than one per day.
+    handler = _keyed_refresh(join_path(output, "positions"), result_table, "load_month", _quality_counts)
+    _run_to_end(positions.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
     return _stored(spark, result_table, "load_day", ["positions", "bad_quantity", "bad_price"])
 
 
