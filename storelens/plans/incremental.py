@@ -40,8 +40,10 @@ def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width:
     if current is None:
         merged = incoming
     else:
-        touched = incoming.select(ID_RANGE).distinct()
-        kept = current.join(touched, ID_RANGE, "left_semi").join(incoming.select("id"), "id", "left_anti")
+        # Touched id ranges: at most one per batch row, usually a handful.  As a literal
+        # list they prune the table's partitions at planning time.
+        touched = [row[ID_RANGE] for row in incoming.select(ID_RANGE).distinct().collect()]
+        kept = current.filter(F.col(ID_RANGE).isin(touched)).join(incoming.select("id"), "id", "left_anti")
         merged = kept.unionByName(incoming)
     # Cut the lineage to the table before overwriting the partitions it was read from.
     merged = materialize(merged)
