@@ -195,15 +195,17 @@ def filter_options(shop: Shop) -> DataFrame:
 
 
 def order_detail(shop: Shop, order_id: int | None = None) -> DataFrame:
-    """Positions of one order with line revenue; default the smallest order id with a position."""
+    """Positions of one order with line revenue; default the smallest order id with a position.
+
+    An order id that is not in the order table gives no rows.
+    """
     positions = shop.positions
+    order_ids = shop.orders.select(F.col("id").alias("orderid"))
     if order_id is None:
-        chosen = positions.join(shop.orders.select(F.col("id").alias("orderid")), "orderid").agg(
-            F.min("orderid").alias("chosen")
-        )
+        chosen = positions.select("orderid").join(order_ids, "orderid", "left_semi").agg(F.min("orderid"))
+        picked = positions.filter(F.col("orderid") == chosen.scalar())
     else:
-        chosen = positions.sparkSession.range(1).select(F.lit(order_id).cast("long").alias("chosen"))
-    picked = positions.join(F.broadcast(chosen), F.col("orderid") == F.col("chosen"))
+        picked = positions.filter(F.col("orderid") == F.lit(order_id)).join(order_ids, "orderid", "left_semi")
     return picked.select(
         F.col("orderid").alias("order_id"),
         F.col("id").alias("position_id"),

@@ -206,3 +206,14 @@ def test_stock_ignores_filter_and_zero_recent_units(spark):
         101, 0, "No recent sales")
     stock_per_product = {r["product_id"]: r["units_in_stock"] for r in inventory.product_stock(shop).collect()}
     assert stock_per_product == {1: 12, 2: 3}
+
+
+def test_order_detail_explicit_ids(spark):
+    cat = basic_catalog()
+    # Position 9 points at order 99, which is not in the order table.
+    positions = [_pos(1, 2, 101, 2, 5), _pos(2, 2, 102, None, 5), _pos(9, 99, 101)]
+    shop = make_shop(spark, shop_order=[_order(1, 1, T0), _order(2, 1, T0)], order_positions=positions, **cat)
+    rows = sorted(tuple(r) for r in sales.order_detail(shop, 2).collect())
+    assert rows == [(2, 1, 101, 2, money(5), Decimal("10.00")), (2, 2, 102, None, money(5), None)]
+    assert sales.order_detail(shop, 99).count() == 0
+    assert [r["order_id"] for r in sales.order_detail(shop).collect()] == [2, 2]
