@@ -1,0 +1 @@
+"""Column-level helpers: exact money arithmetic, global ranking, reference-SQL text."""

@@ -1,0 +1 @@
+"""Report logic as functions from DataFrames to DataFrames."""
