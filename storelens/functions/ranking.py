@@ -6,7 +6,7 @@ numbers while the work stays spread out:
 
 1. range-partition the rows on the (total) sort order, so bucket ``b`` holds only rows
    that sort before every row of bucket ``b + 1``;
-2. store the bucket number with each row in a reliable checkpoint, so both passes below
+2. store the bucket number with each row in a written stage table, so both passes below
    see identical buckets even if a task is re-run;
 3. count (and sum) per bucket - a table with one row per bucket - and turn it into
    offsets with a window over that tiny table;

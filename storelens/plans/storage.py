@@ -1,8 +1,8 @@
 """Where jobs keep intermediate and result tables.
 
-Long plans are cut with reliable checkpoints or written tables in the shared folder
-named by the session's ``spark.checkpoint.dir``; this survives lost executors, unlike a
-cached or locally checkpointed block.  The folder must be shared storage on a cluster.
+Long plans are cut with tables written to the shared folder named by the session's
+``spark.checkpoint.dir``; this survives lost executors, unlike a cached or locally
+checkpointed block.  The folder must be shared storage on a cluster.
 Only a single-machine ``local`` session without a configured folder gets a private one
 under the system temporary directory.
 """
@@ -35,9 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable eager checkpoint: computed once, stored in the shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder and read it back.
+
+    Like a reliable checkpoint this cuts the lineage and survives lost executors, but the
+    data is stored columnar and compressed instead of as serialized rows.
+    """
+    path = scratch_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
