@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from storelens.operators import basket, cohort, inventory, quality, rfm, sales, validation, variants
 from storelens.plans.filters import DEFAULT, SalesFilter
 from storelens.plans.storage import join_path, replace_table, scratch_folder
-from storelens.sources.shop import Shop, load_shop
+from storelens.sources import schemas
+from storelens.sources.shop import Shop, load_shop, shop_from_tables
 
 
 def _lines(spark: SparkSession, source: str, flt: SalesFilter = DEFAULT) -> tuple[Shop, DataFrame]:
@@ -29,6 +30,18 @@ def stored_lines(shop: Shop, output: str, flt: SalesFilter = DEFAULT) -> DataFra
     return replace_table(sales.sales_lines(shop, flt), join_path(output, "sales_lines"))
 
 
+def unique_positions_once(shop: Shop, output: str) -> Shop:
+    """The shop with its positions de-duplicated once into a written table.
+
+    Several checks read positions; each would otherwise de-duplicate them again in its
+    own shuffle (their column needs differ, so Spark cannot share one exchange).
+    """
+    unique = replace_table(shop.positions, join_path(output, "unique_positions"))
+    tables = {name: shop.table(name) for name in schemas.TABLES}
+    tables["order_positions"] = unique
+    return shop_from_tables(tables, curated=True)
+
+
 def _out(spark: SparkSession, output: str | None, page: str) -> str:
     return output or scratch_folder(spark, page)
 
@@ -294,7 +307,7 @@ def variant_kpis_report(spark: SparkSession, source: str) -> DataFrame:
 def quality_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Quality report (written), its KPIs and the list of failing checks."""
     out = _out(spark, output, "quality")
-    shop = load_shop(spark, source)
+    shop = unique_positions_once(load_shop(spark, source), out)
     report = replace_table(quality.quality_report(shop), join_path(out, "quality_report"))
     replace_table(quality.quality_kpis(report, sales.dataset_bounds(shop)), join_path(out, "quality_kpis"))
     replace_table(quality.quality_failures(report), join_path(out, "quality_failures"))
