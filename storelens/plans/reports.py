@@ -49,18 +49,22 @@ def _out(spark: SparkSession, output: str | None, page: str) -> str:
 # Sales overview ---------------------------------------------------------------------
 
 def sales_lines_report(spark: SparkSession, source: str) -> DataFrame:
+    """Order lines kept by the default filter, with order, product and label attributes."""
     return _lines(spark, source)[1]
 
 
 def dataset_bounds_report(spark: SparkSession, source: str) -> DataFrame:
+    """First and last order day over all orders."""
     return sales.dataset_bounds(load_shop(spark, source))
 
 
 def filter_options_report(spark: SparkSession, source: str) -> DataFrame:
+    """Categories, label names and audiences offered by the sales filter."""
     return sales.filter_options(load_shop(spark, source))
 
 
 def order_metrics_report(spark: SparkSession, source: str) -> DataFrame:
+    """Units and exact revenue per order of the default slice."""
     return sales.order_metrics(_lines(spark, source)[1])
 
 
@@ -101,35 +105,43 @@ def overview_empty_report(spark: SparkSession, source: str) -> DataFrame:
 
 
 def monthly_sales_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, units and revenue per order month."""
     return sales.monthly_sales(_lines(spark, source)[1])
 
 
 def category_sales_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, units and revenue per product category."""
     return sales.category_sales(_lines(spark, source)[1])
 
 
 def top_products_report(spark: SparkSession, source: str) -> DataFrame:
+    """The ten products with the highest revenue."""
     return sales.top_products(_lines(spark, source)[1])
 
 
 def customer_mix_report(spark: SparkSession, source: str) -> DataFrame:
+    """Customers with one order versus several."""
     return sales.customer_mix(_lines(spark, source)[1])
 
 
 def label_sales_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, units and revenue per brand label name."""
     return sales.label_sales(_lines(spark, source)[1])
 
 
 def monthly_category_sales_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders, units and revenue per (month, category)."""
     return sales.monthly_category_sales(_lines(spark, source)[1])
 
 
 def discount_mix_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders with a line below list price versus full-price orders."""
     shop, lines = _lines(spark, source)
     return sales.discount_mix(lines, shop)
 
 
 def order_detail_report(spark: SparkSession, source: str) -> DataFrame:
+    """Positions of the smallest order id that has positions, for hand reconciliation."""
     return sales.order_detail(load_shop(spark, source))
 
 
@@ -145,6 +157,7 @@ def cohort_page(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def cohort_kpis_report(spark: SparkSession, source: str) -> DataFrame:
+    """Number of cohorts, customers in them and the best later revenue retention."""
     return cohort.cohort_kpis(cohort.cohort_retention(_lines(spark, source)[1]))
 
 
@@ -159,19 +172,23 @@ def rfm_page(spark: SparkSession, source: str, output: str | None = None) -> Dat
 
 
 def rfm_segments_report(spark: SparkSession, source: str) -> DataFrame:
+    """Customers, revenue and mean frequency and recency per RFM segment."""
     return rfm.rfm_segments(rfm.rfm_customers(_lines(spark, source)[1]))
 
 
 def rfm_kpis_report(spark: SparkSession, source: str) -> DataFrame:
+    """Customers scored, Champions and customers at risk."""
     return rfm.rfm_kpis(rfm.rfm_customers(_lines(spark, source)[1]))
 
 
 def cohort_segment_mix_report(spark: SparkSession, source: str) -> DataFrame:
+    """Customers and revenue per (acquisition cohort, RFM segment)."""
     lines = _lines(spark, source)[1]
     return rfm.cohort_segment_mix(lines, rfm.rfm_customers(lines))
 
 
 def customer_profile_report(spark: SparkSession, source: str) -> DataFrame:
+    """One row per shopper: email, sales totals, cohort month and segment."""
     shop, lines = _lines(spark, source)
     return rfm.customer_profile(lines, rfm.rfm_customers(lines), shop.shoppers)
 
@@ -189,22 +206,27 @@ def basket_page(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def basket_pairs_min_report(spark: SparkSession, source: str) -> DataFrame:
+    """Category pairs with at least the default minimum number of orders."""
     return basket.basket_pairs_min(basket.basket_pairs(_lines(spark, source)[1]))
 
 
 def basket_sizes_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders by number of distinct categories, with pairs per order."""
     return basket.basket_sizes(_lines(spark, source)[1])
 
 
 def basket_kpis_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders analysed, multi-category orders and the largest basket."""
     return basket.basket_kpis(basket.basket_sizes(_lines(spark, source)[1]))
 
 
 def product_pairs_report(spark: SparkSession, source: str) -> DataFrame:
+    """Products bought together in at least 20 orders, with affinity measures."""
     return basket.product_pairs(_lines(spark, source)[1])
 
 
 def category_triplets_report(spark: SparkSession, source: str) -> DataFrame:
+    """Sets of three categories bought together in at least 5 orders."""
     return basket.category_triplets(_lines(spark, source)[1])
 
 
@@ -228,18 +250,22 @@ def _abc(spark: SparkSession, source: str) -> tuple[Shop, DataFrame, DataFrame]:
 
 
 def product_stock_report(spark: SparkSession, source: str) -> DataFrame:
+    """Current stock units per product over all its articles."""
     return inventory.product_stock(load_shop(spark, source))
 
 
 def article_stock_report(spark: SparkSession, source: str) -> DataFrame:
+    """Current stock units and stock rows per article id."""
     return inventory.article_stock(load_shop(spark, source).stock)
 
 
 def abc_summary_report(spark: SparkSession, source: str) -> DataFrame:
+    """Products, revenue, units and stock per ABC class."""
     return inventory.abc_summary(_abc(spark, source)[2])
 
 
 def variant_stock_report(spark: SparkSession, source: str) -> DataFrame:
+    """Stock cover per article sold in the last 90 days."""
     shop, lines = _lines(spark, source)
     return inventory.variant_stock(lines, shop)
 
@@ -250,14 +276,17 @@ def _variant_stock_abc(spark: SparkSession, source: str) -> DataFrame:
 
 
 def variant_stock_abc_report(spark: SparkSession, source: str) -> DataFrame:
+    """Variant stock cover with its product's ABC class and revenue."""
     return _variant_stock_abc(spark, source)
 
 
 def restock_priorities_report(spark: SparkSession, source: str) -> DataFrame:
+    """Out-of-stock and under-30-day variants in restock order."""
     return inventory.restock_priorities(_variant_stock_abc(spark, source))
 
 
 def inventory_kpis_report(spark: SparkSession, source: str) -> DataFrame:
+    """Products sold, class-A products and priority variants."""
     shop, lines, abc = _abc(spark, source)
     priorities = inventory.restock_priorities(
         inventory.variant_stock_abc(inventory.variant_stock(lines, shop), abc)
@@ -286,18 +315,22 @@ def _demand(spark: SparkSession, source: str) -> DataFrame:
 
 
 def size_demand_report(spark: SparkSession, source: str) -> DataFrame:
+    """Units and revenue per (category, size)."""
     return variants.size_demand(_demand(spark, source))
 
 
 def color_demand_report(spark: SparkSession, source: str) -> DataFrame:
+    """Units and revenue per (category, color)."""
     return variants.color_demand(_demand(spark, source))
 
 
 def top_color_combos_report(spark: SparkSession, source: str) -> DataFrame:
+    """The thirty (category, color) combinations with most units."""
     return variants.top_color_combos(variants.color_demand(_demand(spark, source)))
 
 
 def variant_kpis_report(spark: SparkSession, source: str) -> DataFrame:
+    """Total units and the top size and color combinations."""
     demand = _demand(spark, source)
     return variants.variant_kpis(demand, variants.size_demand(demand), variants.color_demand(demand))
 
@@ -315,11 +348,13 @@ def quality_page(spark: SparkSession, source: str, output: str | None = None) ->
 
 
 def quality_kpis_report(spark: SparkSession, source: str) -> DataFrame:
+    """Checks run, checks to review, records detected and the latest order day."""
     shop = load_shop(spark, source)
     return quality.quality_kpis(quality.quality_report(shop), sales.dataset_bounds(shop))
 
 
 def quality_failures_report(spark: SparkSession, source: str) -> DataFrame:
+    """Data-quality checks that need review."""
     return quality.quality_failures(quality.quality_report(load_shop(spark, source)))
 
 
@@ -349,10 +384,12 @@ duplicate_stock_report = _check(quality.duplicate_stock)
 # Validation -------------------------------------------------------------------------
 
 def baseline_totals_report(spark: SparkSession, source: str) -> DataFrame:
+    """Unfiltered totals from orders and positions alone."""
     return validation.baseline_totals(load_shop(spark, source))
 
 
 def join_rowcount_check_report(spark: SparkSession, source: str) -> DataFrame:
+    """Position rows before and after the article and product joins."""
     return validation.join_rowcount_check(load_shop(spark, source))
 
 
@@ -363,29 +400,35 @@ def _reconcile(lines: DataFrame) -> DataFrame:
 
 
 def reconcile_overview_report(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly and category breakdowns against the overview totals."""
     return _reconcile(_lines(spark, source)[1])
 
 
 def cohort_invariants_report(spark: SparkSession, source: str) -> DataFrame:
+    """Cohort invariants: one cohort per customer, month 0 at 100 %, range."""
     lines = _lines(spark, source)[1]
     return validation.cohort_invariants(cohort.cohort_retention(lines), lines)
 
 
 def rfm_invariants_report(spark: SparkSession, source: str) -> DataFrame:
+    """RFM invariants: one row per customer, valid scores, code and segment."""
     return validation.rfm_invariants(rfm.rfm_customers(_lines(spark, source)[1]))
 
 
 def basket_invariants_report(spark: SparkSession, source: str) -> DataFrame:
+    """Basket invariants: pair recount and value ranges."""
     lines = _lines(spark, source)[1]
     return validation.basket_invariants(basket.basket_sizes(lines), basket.basket_pairs(lines))
 
 
 def abc_invariants_report(spark: SparkSession, source: str) -> DataFrame:
+    """ABC invariants: one row per product, totals, rising cumulative share."""
     shop, lines, abc = _abc(spark, source)
     return validation.abc_invariants(abc, sales.overview_kpis(lines))
 
 
 def variant_invariants_report(spark: SparkSession, source: str) -> DataFrame:
+    """Variant demand units against lines with a known size and color."""
     shop, lines = _lines(spark, source)
     demand = variants.variant_demand(lines, shop)
     return validation.variant_invariants(demand, lines, sales.overview_kpis(lines), shop)
@@ -415,18 +458,21 @@ def validation_run(spark: SparkSession, source: str, output: str | None = None)
 # Approximate figures and learned segments ---------------------------------------------
 
 def approx_monthly_customers_report(spark: SparkSession, source: str) -> DataFrame:
+    """Estimated distinct customers per order month."""
     from storelens.operators.approx import approx_monthly_customers
 
     return approx_monthly_customers(_lines(spark, source)[1])
 
 
 def approx_order_value_quantiles_report(spark: SparkSession, source: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order revenue."""
     from storelens.operators.approx import approx_order_value_quantiles
 
     return approx_order_value_quantiles(_lines(spark, source)[1])
 
 
 def rfm_kmeans_segments_report(spark: SparkSession, source: str) -> DataFrame:
+    """Customers clustered by recency, frequency and monetary value."""
     from storelens.operators.clustering import rfm_kmeans_segments
 
     return rfm_kmeans_segments(_lines(spark, source)[1])
