@@ -3,7 +3,7 @@
 Each value is a scalar subquery: Spark computes the one-row aggregate once and inlines
 the value into the tasks of the main plan, so no join is planned and the large side is
 neither shuffled nor moved.  Spark raises an error if such a subquery ever returns more
-than one row, which guards the one-row contract.
+than one row, which guards that assumption.
 """
 
 from __future__ import annotations
