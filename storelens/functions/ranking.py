@@ -30,10 +30,14 @@ ROW = "_global_row"
 TOTAL = "_global_rows"
 
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
+def _range_partitioned(df: DataFrame, order: Sequence[Column], num_partitions: int | None) -> DataFrame:
+    """Range partitioning on ``order``; without a count, AQE sizes it to the data.
+
+    AQE only merges adjacent range partitions, so bucket numbers stay in sort order.
+    """
     if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        return df.repartitionByRange(num_partitions, *order)
+    return df.repartitionByRange(*order)
 
 
 def global_order(
@@ -50,9 +54,7 @@ def global_order(
     value_cols = {f"_value_{i}": expr for i, expr in enumerate(running_sums.values())}
     staged = df.select("*", *[expr.alias(name) for name, expr in value_cols.items()])
     bucketed = materialize(
-        staged.repartitionByRange(_partitions(df, num_partitions), *order).withColumn(
-            BUCKET, F.spark_partition_id()
-        )
+        _range_partitioned(staged, order, num_partitions).withColumn(BUCKET, F.spark_partition_id())
     )
     per_bucket = bucketed.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias("_bucket_rows"),

@@ -8,9 +8,8 @@ table.  Recomputation de-duplicates by position id, so a delivery repeated in an
 micro-batch - or a replayed micro-batch - counts once.  The streaming checkpoint records
 every committed micro-batch, so a restarted query resumes where it stopped.
 
-The monthly stream joins positions to orders however late either arrives, so that join
-(and the id de-duplication in front of it, which keeps copies out of the join state)
-holds state growing with distinct ids; on a cluster use the RocksDB state store provider.
+The monthly stream joins positions to orders however late either arrives, so the join
+holds state growing with the streams; on a cluster use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -63,7 +62,9 @@ def stream_monthly_sales(spark: SparkSession, source: str, output: str | None =
     """
     output = output or scratch_folder(spark, "stream-monthly")
     shop = load_shop(spark, source)
-    positions = read_stream(spark, source, "order_positions").dropDuplicates(["id"]).select(
+    # Repeated deliveries are removed when the touched months are recomputed (by position
+    # id), so no de-duplication state is needed in front of the join.
+    positions = read_stream(spark, source, "order_positions").select(
         F.col("id").alias("position_id"),
         F.col("orderid").alias("order_id"),
         F.col("articleid").alias("article_id"),
