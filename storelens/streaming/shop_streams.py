@@ -39,9 +39,28 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     return reader.parquet(join_path(source, name))
 
 
-def _run_to_end(query_writer, checkpoint: str) -> None:
-    """Process everything available now, commit, and stop."""
-    query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core, capped by the session's shuffle partitions."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+
+
+def _run_to_end(
+    spark: SparkSession, query_writer, checkpoint: str, state_partitions: int | None = None
+) -> None:
+    """Process everything available now, commit, and stop.
+
+    A streaming query fixes its number of state partitions at its first start (later
+    restarts reuse the checkpointed value); ``state_partitions`` sets it for that start
+    only and the session's own setting is restored right after.
+    """
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
@@ -54,7 +73,9 @@ def _keyed_refresh(lines_table: str, result_table: str, key: str, summarize):
     return handle
 
 
-def stream_monthly_sales(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def stream_monthly_sales(
+    spark: SparkSession, source: str, output: str | None = None, state_partitions: int | None = None
+) -> DataFrame:
     """Monthly orders, units and revenue kept current from order and position streams.
 
     Every row counts however late it arrives: the order/position join keeps both sides
@@ -90,7 +111,12 @@ def stream_monthly_sales(spark: SparkSession, source: str, output: str | None =
     )
     result_table = join_path(output, "monthly_sales")
     handler = _keyed_refresh(join_path(output, "lines"), result_table, "order_month", sales.monthly_sales)
-    _run_to_end(lines.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
+    _run_to_end(
+        spark,
+        lines.writeStream.foreachBatch(handler),
+        join_path(output, "_checkpoint"),
+        state_partitions or default_state_partitions(spark),
+    )
     return _stored(spark, result_table, "order_month", ["orders", "units_sold", "revenue"])
 
 
@@ -130,12 +156,16 @@ def stream_quality_counts(spark: SparkSession, source: str, output: str | None =
     )
     # Stored by load month, so a micro-batch rewrites a few partitions rather than one per day.
     handler = _keyed_refresh(join_path(output, "positions"), result_table, "load_month", _quality_counts)
-    _run_to_end(positions.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
+    _run_to_end(spark, positions.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
     return _stored(spark, result_table, "load_day", ["positions", "bad_quantity", "bad_price"])
 
 
 def stream_daily_revenue_watermarked(
-    spark: SparkSession, source: str, output: str | None = None, lateness: str = "30 days"
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    lateness: str = "30 days",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Daily revenue by order day, counting only positions loaded within ``lateness`` of their order.
 
@@ -192,7 +222,12 @@ def stream_daily_revenue_watermarked(
     result_table = join_path(output, "daily_revenue")
     # Stored by month so a micro-batch rewrites a few month partitions, not one per day.
     handler = _keyed_refresh(join_path(output, "lines"), result_table, "order_month", summarize)
-    _run_to_end(joined.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
+    _run_to_end(
+        spark,
+        joined.writeStream.foreachBatch(handler),
+        join_path(output, "_checkpoint"),
+        state_partitions or default_state_partitions(spark),
+    )
     return _stored(spark, result_table, "order_date", ["positions", "units_sold", "revenue"])
 
 
