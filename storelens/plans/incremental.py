@@ -36,17 +36,22 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width: int = DEFAULT_RANGE_WIDTH) -> None:
     """Upsert ``batch`` into the id-range partitioned table at ``table``."""
     incoming = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, F.floor(F.col("id") / range_width).cast("long"))
-    current = _read_or_none(spark, table)
-    if current is None:
-        merged = incoming
-    else:
-        # Touched id ranges: at most one per batch row, usually a handful.  As a literal
-        # list they prune the table's partitions at planning time.
-        touched = [row[ID_RANGE] for row in incoming.select(ID_RANGE).distinct().collect()]
-        kept = current.filter(F.col(ID_RANGE).isin(touched)).join(incoming.select("id"), "id", "left_anti")
-        merged = kept.unionByName(incoming)
-    # Cut the lineage to the table before overwriting the partitions it was read from.
-    merged = materialize(merged)
+    # The batch is read twice (its id ranges, then the merge); keep it for that span only.
+    incoming = incoming.persist()
+    try:
+        current = _read_or_none(spark, table)
+        if current is None:
+            merged = incoming
+        else:
+            # Touched id ranges: at most one per batch row, usually a handful.  As a literal
+            # list they prune the table's partitions at planning time.
+            touched = [row[ID_RANGE] for row in incoming.select(ID_RANGE).distinct().collect()]
+            kept = current.filter(F.col(ID_RANGE).isin(touched)).join(incoming.select("id"), "id", "left_anti")
+            merged = kept.unionByName(incoming)
+        # Cut the lineage to the table before overwriting the partitions it was read from.
+        merged = materialize(merged)
+    finally:
+        incoming.unpersist()
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -14,7 +14,10 @@ def _scratch() -> str:
 
 def test_stream_monthly_sales_equals_batch(spark, odd_dir):
     out = _scratch()
-    result = shop_streams.stream_monthly_sales(spark, odd_dir, out)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    result = shop_streams.stream_monthly_sales(spark, odd_dir, out, state_partitions=3)
+    # The state partition count applies to the query only; the session keeps its setting.
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert_same_rows(result, odd_dir, shop_streams.STREAM_MONTHLY_SALES_SQL)
     # Restarting on the same checkpoint finds nothing new and keeps the same table.
     again = shop_streams.stream_monthly_sales(spark, odd_dir, out)
