@@ -41,6 +41,31 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Hash of every run of ``length`` neighbouring hashes, in order."""
+    if len(hashes) < length:
+        return np.zeros(0, dtype=np.uint64)
+    out = np.zeros(len(hashes) - length + 1, dtype=np.uint64)
+    at, step = 0, _BLOCK - length
+    while at < len(out):  # in blocks, as the power tables end there
+        part = hashes[at : at + step + length - 1]
+        total = np.zeros(len(part) + 1, dtype=np.uint64)
+        np.cumsum(part * _UP[: len(part)], out=total[1:])
+        n = len(part) - length + 1
+        out[at : at + n] = (total[length:] - total[:n]) * _DOWN[:n]
+        at += n
+    return mix(out)
+
+
+def least_ahead(values: np.ndarray, length: int) -> np.ndarray:
+    """Least of every ``length`` neighbouring values, in order."""
+    reach = 1
+    while reach * 2 <= length:
+        values = np.minimum(values[:-reach], values[reach:])
+        reach *= 2
+    return np.minimum(values[: len(values) - (length - reach)], values[length - reach :])
+
+
 _UP = powers(_BASE, _BLOCK + 1)
 _DOWN = powers(pow(_BASE, -1, 1 << 64), _BLOCK + 1)
 _BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
