@@ -25,11 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.llm.groups import bitmap, has
 from storelens.llm.words import least_ahead, mix, runs, word_hashes
 from storelens.plans.storage import join_path, materialize
 
 ROWS = 2  # rows of the sketch, each with a hash function of its own
-_BLOCK = 16  # the merged sketch travels in blocks of 2**16 bits
 
 
 def _anchors(words: np.ndarray, length: int) -> np.ndarray:
@@ -57,25 +57,9 @@ def sketch_repeats(docs: DataFrame, length: int, bits: int) -> np.ndarray:
             cells, seen = np.unique(np.concatenate(_cells(anchors, bits)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(np.minimum(seen, 2).astype(np.int32))], ["cell", "seen"])
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            packed = []
-            for cells in batch.column(1):
-                flags = np.zeros(1 << _BLOCK, dtype=bool)
-                flags[cells.values.to_numpy()] = True
-                packed.append(np.packbits(flags, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["block", "bits"])
-
     counted = docs.select("text").mapInArrow(count, "cell long, seen int")
     repeated = counted.groupBy("cell").agg(F.sum("seen").alias("seen")).where("seen > 1")
-    blocks = repeated.groupBy(F.shiftright("cell", _BLOCK).alias("block")).agg(
-        F.collect_list(F.col("cell").bitwiseAND(F.lit((1 << _BLOCK) - 1)).cast("int")).alias("cells")
-    )
-    merged = np.zeros((ROWS << bits) // 8, dtype=np.uint8)
-    size = (1 << _BLOCK) // 8
-    for row in blocks.mapInArrow(pack, "block long, bits binary").toLocalIterator():
-        merged[row["block"] * size : (row["block"] + 1) * size] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return merged
+    return bitmap(repeated, ROWS << bits)
 
 
 def repeated_windows(docs: DataFrame, length: int, bits: int) -> DataFrame:
@@ -93,7 +77,7 @@ def repeated_windows(docs: DataFrame, length: int, bits: int) -> DataFrame:
                 turns = np.concatenate(([0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1))
                 often = np.ones(len(turns), dtype=bool)
                 for cell in _cells(anchors[turns], bits):
-                    often &= (known[cell >> 3] >> (cell & 7).astype(np.uint8)) & 1 == 1
+                    often &= has(known, cell)
                 if not often.any():
                     continue
                 start = np.flatnonzero(np.repeat(often, np.diff(np.append(turns, len(anchors)))))
