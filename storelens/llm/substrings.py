@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.groups import bitmap, has
 from storelens.llm.words import least_ahead, mix, runs, word_hashes
-from storelens.plans.storage import join_path, materialize
+from storelens.plans.storage import join_path
 
 ROWS = 2  # rows of the sketch, each with a hash function of its own
 
@@ -92,7 +92,8 @@ def repeated_windows(docs: DataFrame, length: int, bits: int) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = materialize(docs.select("doc_id", "text").mapInArrow(windows, f"doc_id {kind}, start int, code long, check int"))
+    # Both uses below read the texts again: hashing them costs less than storing these rows.
+    found = docs.select("doc_id", "text").mapInArrow(windows, f"doc_id {kind}, start int, code long, check int")
     # 96 bits tell windows apart.  Grouping adds up within tasks first, so a passage that very many
     # documents share is no burden, and the join can split it.
     firsts = found.groupBy("code", "check").agg(F.min("doc_id").alias("_first"), F.max("doc_id").alias("_last"))
