@@ -14,11 +14,13 @@ Under ``spark-submit``, submit ``storelens/__main__.py`` with the package shippe
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
 
 from storelens.plans import ingest, reports
+from storelens.plans.filters import SalesFilter
 from storelens.plans.storage import join_path, replace_table
 
 
@@ -33,9 +35,19 @@ def _parser() -> argparse.ArgumentParser:
     one.add_argument("name")
     one.add_argument("source")
     one.add_argument("output")
+    one.add_argument("--from", dest="date_from", help="first order day, as 2023-01-31; open without it")
+    one.add_argument("--to", dest="date_to", help="last order day; open without it")
+    for name in ("categories", "audiences", "labels"):
+        one.add_argument(f"--{name}", nargs="*", help=f"{name} to keep; all without it, none if empty")
     return parser
 
 
+def _filter(args: argparse.Namespace) -> SalesFilter:
+    return SalesFilter.between(
+        args.date_from, args.date_to, categories=args.categories, audiences=args.audiences, labels=args.labels
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"storelens-{args.command}").getOrCreate()
@@ -52,7 +64,12 @@ def main(argv: list[str] | None = None) -> int:
         if job is None:
             print(f"unknown report {args.name}", file=sys.stderr)
             return 2
-        result = replace_table(job(spark, args.source), join_path(args.output, args.name))
+        chosen = _filter(args)
+        if chosen != SalesFilter() and "flt" not in inspect.signature(job).parameters:
+            print(f"{args.name} takes no filter; the page jobs do", file=sys.stderr)
+            return 2
+        options = {} if chosen == SalesFilter() else {"flt": chosen}
+        result = replace_table(job(spark, args.source, **options), join_path(args.output, args.name))
     result.show(50, truncate=False)
     return 0
 

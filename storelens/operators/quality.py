@@ -54,14 +54,14 @@ def _bad_price():
 
 def nonpositive_quantity(shop: Shop) -> DataFrame:
     """Positions whose quantity is missing, zero or negative."""
-    return shop.positions.filter(_bad_amount()).select(
+    return shop.once(shop.raw_positions.filter(_bad_amount())).select(
         F.col("id").alias("position_id"), F.col("orderid").alias("order_id"), "amount"
     )
 
 
 def nonpositive_price(shop: Shop) -> DataFrame:
     """Positions whose unit price is missing, zero or negative."""
-    return shop.positions.filter(_bad_price()).select(
+    return shop.once(shop.raw_positions.filter(_bad_price())).select(
         F.col("id").alias("position_id"), F.col("orderid").alias("order_id"), "price"
     )
 

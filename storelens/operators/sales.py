@@ -41,19 +41,22 @@ def catalog(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
 
 def sales_lines(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
     """One row per kept order position with its order, product and label attributes."""
-    positions = shop.positions.select(
+    chosen = catalog(shop, flt)
+    positions = shop.raw_positions.select(
         F.col("id").alias("position_id"),
         F.col("orderid").alias("order_id"),
         F.col("articleid").alias("article_id"),
         F.col("amount").alias("units"),
         F.col("price").alias("unit_price"),
     )
+    # Only positions of chosen articles are shuffled to drop repeated deliveries.
+    positions = shop.once(positions.join(chosen.select("article_id"), "article_id", "left_semi"), "position_id")
     orders = shop.orders.filter(flt.order_predicate(F.col("ordertimestamp"))).select(
         F.col("id").alias("order_id"),
         F.col("customer").alias("customer_id"),
         F.to_date("ordertimestamp").alias("order_date"),
     )
-    lines = positions.join(catalog(shop, flt), "article_id").join(orders, "order_id")
+    lines = positions.join(chosen, "article_id").join(orders, "order_id")
     return lines.select(
         "position_id",
         "order_id",
@@ -199,13 +202,14 @@ def order_detail(shop: Shop, order_id: int | None = None) -> DataFrame:
 
     An order id that is not in the order table gives no rows.
     """
-    positions = shop.positions
+    positions = shop.raw_positions
     order_ids = shop.orders.select(F.col("id").alias("orderid"))
     if order_id is None:
         chosen = positions.select("orderid").join(order_ids, "orderid", "left_semi").agg(F.min("orderid"))
         picked = positions.filter(F.col("orderid") == chosen.scalar())
     else:
         picked = positions.filter(F.col("orderid") == F.lit(order_id)).join(order_ids, "orderid", "left_semi")
+    picked = shop.once(picked)
     return picked.select(
         F.col("orderid").alias("order_id"),
         F.col("id").alias("position_id"),

@@ -68,6 +68,14 @@ class SalesFilter:
             raise ValueError(f"date_from {start} is after date_to {end}")
         return SalesFilter(start, end, _tuple(categories), _tuple(audiences), _tuple(labels))
 
+    @staticmethod
+    def between(date_from: dt.date | str | None = None, date_to: dt.date | str | None = None, **lists) -> SalesFilter:
+        """As ``of``, but a range with one end given stays open at the other."""
+        if date_from is None or date_to is None:
+            only = SalesFilter.of(**lists)
+            return SalesFilter(_day(date_from), _day(date_to), only.categories, only.audiences, only.labels)
+        return SalesFilter.of(date_from, date_to, **lists)
+
     def order_predicate(self, ordertimestamp: Column) -> Column:
         """Day range as a half-open timestamp range, so it reaches the Parquet scan."""
         cond = F.lit(True)

@@ -4,21 +4,27 @@ Positions are loaded in batches by load time (``created``), oldest first.  Each
 merged into a curated table keyed by position id: unseen ids are inserted, known ids
 replaced.  The table is partitioned by id range, and a batch rewrites only the ranges it
 touches (dynamic partition overwrite), so a batch costs in proportion to its own size
-rather than to the whole table.  After each batch a commit record with the batch's
-upper load-time bound is written; a restarted job skips batches below the last record.
-Merging by id makes replayed or overlapping batches harmless.
+rather than to the whole table.
+
+What is new is told by files, not by load times: a delivery is the set of files (by path,
+time and size) that no finished run has loaded, so rows that come late with an older load time
+are loaded too.  After each batch a commit record with the delivery and the batch's upper
+bound is written; a restarted job skips the batches of an unfinished delivery that are already
+in.  If more files have come meanwhile, it starts the delivery over: merging by id makes
+replayed and overlapping batches harmless.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from storelens.operators import sales
-from storelens.plans.storage import join_path, materialize, scratch_folder
+from storelens.plans.storage import join_path, materialize, read_if_present, scratch_folder
 from storelens.sources import schemas
 from storelens.sources.shop import load_shop, read_table
 
@@ -26,34 +32,27 @@ ID_RANGE = "id_range"
 DEFAULT_RANGE_WIDTH = 1_000_000
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width: int = DEFAULT_RANGE_WIDTH) -> None:
     """Upsert ``batch`` into the id-range partitioned table at ``table``."""
     incoming = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, F.floor(F.col("id") / range_width).cast("long"))
     # The batch is read twice (its id ranges, then the merge); keep it for that span only.
     incoming = incoming.persist()
     try:
-        current = _read_or_none(spark, table)
+        current = read_if_present(spark, table)
         if current is None:
             merged = incoming
         else:
-            # Touched id ranges: at most one per batch row, usually a handful.  As a literal
-            # list they prune the table's partitions at planning time.
-            touched = [row[ID_RANGE] for row in incoming.select(ID_RANGE).distinct().collect()]
-            kept = current.filter(F.col(ID_RANGE).isin(touched)).join(incoming.select("id"), "id", "left_anti")
+            # Only the id ranges that the batch touches are read and written again.
+            touched = incoming.select(ID_RANGE).distinct()
+            kept = current.join(touched, ID_RANGE, "left_semi").join(incoming.select("id"), "id", "left_anti")
             merged = kept.unionByName(incoming)
         # Cut the lineage to the table before overwriting the partitions it was read from.
         merged = materialize(merged)
     finally:
         incoming.unpersist()
     (
-        merged.write.mode("overwrite")
+        merged.repartition(ID_RANGE)  # one task, and so one file, for each range
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(ID_RANGE)
         .parquet(table)
@@ -66,35 +65,48 @@ def load_windows(positions: DataFrame, unit: str = "month") -> list[dt.datetime]
     return [row["start"] for row in starts.collect()]
 
 
-def committed_until(spark: SparkSession, state: str) -> dt.datetime | None:
-    """Upper load-time bound of the last committed batch, if any."""
-    log = _read_or_none(spark, state)
-    if log is None:
-        return None
-    row = log.agg(F.max("loaded_until").alias("until")).first()
-    return None if row is None else row["until"]
+_FILE = "concat_ws('|', _metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
 
 
-def commit(spark: SparkSession, state: str, batch: int, loaded_until: dt.datetime) -> None:
+def commit(spark: SparkSession, state: str, delivery: str, batch: int, loaded_until: dt.datetime | None, files: list[str]) -> None:
+    """Record a loaded batch; the last record of a delivery names its files."""
     record = spark.createDataFrame(
-        [(batch, loaded_until)], "batch int, loaded_until timestamp_ntz"
+        [(delivery, batch, loaded_until, files)], "delivery string, batch int, loaded_until timestamp_ntz, files array<string>"
     )
-    record.write.mode("overwrite").parquet(join_path(state, f"batch={batch:08d}"))
+    record.write.mode("overwrite").parquet(join_path(state, f"delivery={delivery}-{batch:08d}"))
 
 
-def batches(positions: DataFrame, state_until: dt.datetime | None, unit: str):
-    """(number, lower bound, upper bound) of the batches still to load."""
-    starts = load_windows(positions, unit)
-    for i, start in enumerate(starts):
-        end = starts[i + 1] if i + 1 < len(starts) else dt.datetime.max
-        if state_until is not None and end <= state_until:
-            continue
-        yield i, start, end
+def new_batches(
+    spark: SparkSession, positions: DataFrame, state: str, unit: str, max_batches: int | None
+) -> Iterator[tuple[int, DataFrame]]:
+    """Number and rows of each batch that isn't loaded yet, oldest load time first.
+
+    A batch is committed when the next one is asked for, after the caller has stored it.
+    """
+    log = read_if_present(spark, state)
+    records = [] if log is None else log.select("delivery", "batch", "loaded_until", "files").collect()
+    loaded = {name for record in records for name in record["files"]}
+    files = sorted({row[0] for row in positions.select(F.expr(_FILE)).distinct().collect()} - loaded)
+    if not files:
+        return
+    delivery = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    until = max((r["loaded_until"] for r in records if r["delivery"] == delivery and r["loaded_until"]), default=None)
+    number = max((r["batch"] for r in records), default=-1) + 1
+    new = positions.where(F.expr(_FILE).isin(files)) if loaded else positions
+    starts = load_windows(new, unit)
+    for done, (start, end) in enumerate(pair for pair in zip(starts, [*starts[1:], None]) if until is None or pair[0] >= until):
+        if max_batches is not None and done >= max_batches:
+            return
+        yield number, _window(new, start, end)
+        if end is not None:
+            commit(spark, state, delivery, number, end, [])
+        number += 1
+    commit(spark, state, delivery, number, None, files)
 
 
-def _window(positions: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
+def _window(positions: DataFrame, start: dt.datetime, end: dt.datetime | None) -> DataFrame:
     lower = F.col("created") >= F.lit(start).cast("timestamp_ntz")
-    if end == dt.datetime.max:
+    if end is None:
         return positions.filter(lower)
     return positions.filter(lower & (F.col("created") < F.lit(end).cast("timestamp_ntz")))
 
@@ -114,18 +126,13 @@ def merge_order_positions(
     target = target or scratch_folder(spark, "positions")
     table, state = join_path(target, "table"), join_path(target, "_load_state")
     positions = read_table(spark, source, "order_positions")
-    done = 0
-    for number, start, end in batches(positions, committed_until(spark, state), unit):
-        if max_batches is not None and done >= max_batches:
-            break
-        merge_by_id(spark, _window(positions, start, end), table)
-        commit(spark, state, number, end)
-        done += 1
+    for _, batch in new_batches(spark, positions, state, unit, max_batches):
+        merge_by_id(spark, batch, table)
     return _curated_positions(spark, table)
 
 
 def _curated_positions(spark: SparkSession, table: str) -> DataFrame:
-    current = _read_or_none(spark, table)
+    current = read_if_present(spark, table)
     if current is None:
         return spark.createDataFrame([], schemas.ORDER_POSITIONS)
     return current.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ORDER_POSITIONS.fields])
@@ -190,11 +197,8 @@ def upsert_monthly_sales(
         F.trunc(F.to_date("ordertimestamp"), "month").alias("order_month"),
     )
     catalog = sales.catalog(shop)
-    done = 0
-    for number, start, end in batches(shop.raw_positions, committed_until(spark, state), unit):
-        if max_batches is not None and done >= max_batches:
-            break
-        batch = _window(shop.raw_positions, start, end).dropDuplicates(["id"]).select(
+    for number, delivered in new_batches(spark, shop.raw_positions, state, unit, max_batches):
+        batch = delivered.dropDuplicates(["id"]).select(
             F.col("id").alias("position_id"),
             F.col("orderid").alias("order_id"),
             F.col("articleid").alias("article_id"),
@@ -206,9 +210,7 @@ def upsert_monthly_sales(
             batch_lines.withColumn("batch", F.lit(number)), lines_table, monthly_table, "order_month",
             sales.monthly_sales,
         )
-        commit(spark, state, number, end)
-        done += 1
-    stored = _read_or_none(spark, monthly_table)
+    stored = read_if_present(spark, monthly_table)
     if stored is None:
         return sales.monthly_sales(sales.sales_lines(shop)).limit(0)
     return stored.select(

@@ -11,6 +11,7 @@ All writes replace their target, so a rerun after a stop leaves complete tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,17 @@ def schema_problems(found, declared) -> list[str]:
     return [f"expected {want}, found {have}"]
 
 
+def drifted_files(table: DataFrame, declared) -> list[str]:
+    """Schema differences of every file of a table; Spark itself looks at one file only."""
+    spark = table.sparkSession
+
+    def check(path: str) -> list[str]:
+        return [f"{path}: {problem}" for problem in schema_problems(spark.read.parquet(path).schema, declared)]
+
+    with ThreadPoolExecutor(16) as readers:  # each reads one file's footer
+        return [problem for found in readers.map(check, table.inputFiles()) for problem in found]
+
+
 def _count_row(label_col: str, label: str, **counts: DataFrame) -> DataFrame:
     frames = [df.agg(F.count(F.lit(1)).alias(name)) for name, df in counts.items()]
     return one_row(*frames).select(F.lit(label).alias(label_col), *counts.keys())
@@ -51,8 +63,8 @@ def ingest_shop_tables(spark: SparkSession, source: str, target: str | None = No
     failures: dict[str, list[str]] = {}
     summary = []
     for name, declared in schemas.TABLES.items():
-        raw = spark.read.parquet(table_path(source, name))
-        problems = schema_problems(raw.schema, declared)
+        raw = spark.read.parquet(table_path(spark, source, name))
+        problems = drifted_files(raw, declared)
         if problems:
             failures[name] = problems
             continue

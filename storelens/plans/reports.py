@@ -68,10 +68,12 @@ def order_metrics_report(spark: SparkSession, source: str) -> DataFrame:
     return sales.order_metrics(_lines(spark, source)[1])
 
 
-def overview_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def overview_page(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Overview KPIs; monthly, category, top-product and customer-mix tables written alongside."""
     out = _out(spark, output, "overview")
-    lines = stored_lines(load_shop(spark, source), out)
+    lines = stored_lines(load_shop(spark, source), out, flt)
     replace_table(sales.monthly_sales(lines), join_path(out, "monthly_sales"))
     replace_table(sales.category_sales(lines), join_path(out, "category_sales"))
     replace_table(sales.top_products(lines), join_path(out, "top_products"))
@@ -147,10 +149,12 @@ def order_detail_report(spark: SparkSession, source: str) -> DataFrame:
 
 # Cohorts and RFM --------------------------------------------------------------------
 
-def cohort_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def cohort_page(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Cohort retention table (written) with the cohort KPIs derived next to it."""
     out = _out(spark, output, "cohort")
-    lines = stored_lines(load_shop(spark, source), out)
+    lines = stored_lines(load_shop(spark, source), out, flt)
     cohorts = replace_table(cohort.cohort_retention(lines), join_path(out, "cohort_retention"))
     replace_table(cohort.cohort_kpis(cohorts), join_path(out, "cohort_kpis"))
     return cohorts
@@ -161,10 +165,12 @@ def cohort_kpis_report(spark: SparkSession, source: str) -> DataFrame:
     return cohort.cohort_kpis(cohort.cohort_retention(_lines(spark, source)[1]))
 
 
-def rfm_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def rfm_page(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Customer scores (written), segment summary (written) and KPIs."""
     out = _out(spark, output, "rfm")
-    lines = stored_lines(load_shop(spark, source), out)
+    lines = stored_lines(load_shop(spark, source), out, flt)
     scores = replace_table(rfm.rfm_customers(lines), join_path(out, "rfm_customers"))
     replace_table(rfm.rfm_segments(scores), join_path(out, "rfm_segments"))
     replace_table(rfm.rfm_kpis(scores), join_path(out, "rfm_kpis"))
@@ -195,10 +201,12 @@ def customer_profile_report(spark: SparkSession, source: str) -> DataFrame:
 
 # Basket -----------------------------------------------------------------------------
 
-def basket_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def basket_page(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Category pairs (written), basket sizes (written) and the minimum-support view."""
     out = _out(spark, output, "basket")
-    lines = stored_lines(load_shop(spark, source), out)
+    lines = stored_lines(load_shop(spark, source), out, flt)
     pairs = replace_table(basket.basket_pairs(lines), join_path(out, "basket_pairs"))
     replace_table(basket.basket_sizes(lines), join_path(out, "basket_sizes"))
     basket.basket_pairs_min(pairs).createOrReplaceTempView("basket_pairs_min")
@@ -232,11 +240,13 @@ def category_triplets_report(spark: SparkSession, source: str) -> DataFrame:
 
 # ABC and inventory ------------------------------------------------------------------
 
-def abc_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def abc_page(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Product ABC table (written) with variant stock and restock priorities written too."""
     out = _out(spark, output, "abc")
     shop = load_shop(spark, source)
-    lines = stored_lines(shop, out)
+    lines = stored_lines(shop, out, flt)
     abc = replace_table(inventory.abc_products(lines, shop), join_path(out, "abc_products"))
     stock = replace_table(inventory.variant_stock(lines, shop), join_path(out, "variant_stock"))
     priorities = inventory.restock_priorities(inventory.variant_stock_abc(stock, abc))
@@ -296,11 +306,13 @@ def inventory_kpis_report(spark: SparkSession, source: str) -> DataFrame:
 
 # Size and color ---------------------------------------------------------------------
 
-def variant_page(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def variant_page(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Variant demand (written) with size, color and top-combination tables written too."""
     out = _out(spark, output, "variants")
     shop = load_shop(spark, source)
-    lines = stored_lines(shop, out)
+    lines = stored_lines(shop, out, flt)
     demand = replace_table(variants.variant_demand(lines, shop), join_path(out, "variant_demand"))
     sizes = replace_table(variants.size_demand(demand), join_path(out, "size_demand"))
     colors = replace_table(variants.color_demand(demand), join_path(out, "color_demand"))
@@ -438,7 +450,7 @@ def validation_run(spark: SparkSession, source: str, output: str | None = None)
     """Every reconciliation and invariant check on one set of stored lines; table written."""
     out = _out(spark, output, "validation")
     shop = load_shop(spark, source)
-    lines = stored_lines(shop, out)
+    lines = stored_lines(shop, out, flt)
     overview = sales.overview_kpis(lines)
     abc = inventory.abc_products(lines, shop)
     checks = {

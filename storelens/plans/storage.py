@@ -13,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -54,8 +55,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` replacing any earlier content, then read it back.
 
-    Overwrite is all-or-nothing per job commit, so a rerun after a stop replaces a
-    partial result instead of appending to it.
+    The old content goes before the new is complete: after a stop there is no result until
+    the rerun, but never a partial or a doubled one.
     """
     writer = df.write.mode("overwrite")
     if partition_by:
@@ -64,6 +65,16 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is none yet; other read errors surface."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])

@@ -13,25 +13,33 @@ de-duplication shuffle for it.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storelens.plans.storage import join_path
 from storelens.sources import schemas
 
 
-def table_path(source: str, name: str) -> str:
-    """Path of table ``name`` under ``source``: ``name.parquet`` if present, else ``name``."""
-    with_suffix = os.path.join(source, f"{name}.parquet")
-    if source.startswith(("s3:", "s3a:", "gs:", "abfs:", "abfss:", "hdfs:", "dbfs:")):
-        return with_suffix
-    return with_suffix if os.path.exists(with_suffix) else os.path.join(source, name)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, asked of the store that the path belongs to."""
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
+def table_path(spark: SparkSession, source: str, name: str) -> str:
+    """Path of table ``name`` under ``source``: ``name.parquet`` if present, else ``name``.
+
+    The rule is the same on every store, so tables written by one job are found by the next.
+    """
+    with_suffix = join_path(source, f"{name}.parquet")
+    return with_suffix if path_exists(spark, with_suffix) else join_path(source, name)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Lazy scan of one shop table with its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(source, name))
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, source, name))
 
 
 def unique_positions(raw_positions: DataFrame) -> DataFrame:
@@ -65,6 +73,14 @@ class Shop:
             return self.raw_positions
         return unique_positions(self.raw_positions)
 
+    def once(self, positions: DataFrame, key: str = "id") -> DataFrame:
+        """One row per position for rows picked from ``raw_positions``.
+
+        Repeated deliveries are identical, so picking rows first gives the same result and
+        leaves fewer rows to shuffle.
+        """
+        return positions if self.curated else positions.dropDuplicates([key])
+
     @property
     def spark(self) -> SparkSession:
         return self.orders.sparkSession

@@ -14,16 +14,14 @@ holds state growing with the streams; on a cluster use the RocksDB state store p
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import sales
 from storelens.plans.incremental import append_and_refresh
-from storelens.plans.storage import join_path, scratch_folder
+from storelens.plans.storage import join_path, read_if_present, scratch_folder
 from storelens.sources import schemas
-from storelens.sources.shop import load_shop
+from storelens.sources.shop import load_shop, table_path
 
 
 def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -31,18 +29,13 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    single_file = os.path.join(source, f"{name}.parquet")
-    if "://" not in source and os.path.isfile(single_file):
-        return reader.option("basePath", source).parquet(os.path.join(source, "{" + f"{name}.parquet" + "}"))
-    if "://" not in source and os.path.isdir(single_file):
-        return reader.parquet(single_file)
-    return reader.parquet(join_path(source, name))
-
-
-def default_state_partitions(spark: SparkSession) -> int:
-    """One state partition per core, capped by the session's shuffle partitions."""
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(shuffle, spark.sparkContext.defaultParallelism))
+    path = table_path(spark, source, name)
+    # A single file is given as a pattern, since a stream reads folders.
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(place) and store.getFileStatus(place).isFile():
+        return reader.option("basePath", source).parquet(join_path(source, "{" + f"{name}.parquet" + "}"))
+    return reader.parquet(path)
 
 
 def _run_to_end(
@@ -51,8 +44,8 @@ def _run_to_end(
     """Process everything available now, commit, and stop.
 
     A streaming query fixes its number of state partitions at its first start (later
-    restarts reuse the checkpointed value); ``state_partitions`` sets it for that start
-    only and the session's own setting is restored right after.
+    restarts reuse the checkpointed value).  That is the session's shuffle partitions, or
+    ``state_partitions``, which holds for that start only.
     """
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     if state_partitions:
@@ -115,17 +108,18 @@ def stream_monthly_sales(
         spark,
         lines.writeStream.foreachBatch(handler),
         join_path(output, "_checkpoint"),
-        state_partitions or default_state_partitions(spark),
+        state_partitions,
     )
-    return _stored(spark, result_table, "order_month", ["orders", "units_sold", "revenue"])
+    return _stored(spark, result_table, "order_month date, orders bigint, units_sold bigint, revenue decimal(38,2)")
 
 
-def _stored(spark: SparkSession, table: str, key: str, columns: list[str]) -> DataFrame:
-    try:
-        stored = spark.read.parquet(table)
-    except Exception:
-        return spark.createDataFrame([], f"{key} date, " + ", ".join(f"{c} bigint" for c in columns))
-    return stored.select(F.col(key).cast("date").alias(key), *columns)
+def _stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The stored result with the columns and types of ``schema``, empty before the first batch."""
+    empty = spark.createDataFrame([], schema)
+    stored = read_if_present(spark, table)
+    if stored is None:
+        return empty
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema])
 
 
 def _quality_counts(positions: DataFrame) -> DataFrame:
@@ -157,7 +151,7 @@ def stream_quality_counts(spark: SparkSession, source: str, output: str | None =
     # Stored by load month, so a micro-batch rewrites a few partitions rather than one per day.
     handler = _keyed_refresh(join_path(output, "positions"), result_table, "load_month", _quality_counts)
     _run_to_end(spark, positions.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
-    return _stored(spark, result_table, "load_day", ["positions", "bad_quantity", "bad_price"])
+    return _stored(spark, result_table, "load_day date, positions bigint, bad_quantity bigint, bad_price bigint")
 
 
 def stream_daily_revenue_watermarked(
@@ -226,9 +220,9 @@ def stream_daily_revenue_watermarked(
         spark,
         joined.writeStream.foreachBatch(handler),
         join_path(output, "_checkpoint"),
-        state_partitions or default_state_partitions(spark),
+        state_partitions,
     )
-    return _stored(spark, result_table, "order_date", ["positions", "units_sold", "revenue"])
+    return _stored(spark, result_table, "order_date date, positions bigint, units_sold bigint, revenue decimal(38,2)")
 
 
 # DuckDB reference SQL over the raw tables.
