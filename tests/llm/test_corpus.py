@@ -203,7 +203,7 @@ def test_pieces_against_all_segmentations(spark, texts):
     rng = random.Random(4)
     for _ in range(60):
         text = "".join(rng.choice(["th", "e", "er", " ", "\n", "é", "門", "%", "☃", "in"]) for _ in range(rng.randint(1, 6)))
-        best, ids, others = solver.encode(text)
+        best, ids, others, _ = solver.encode(text)
         want = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)[:4]
         assert [best, *(best - loss for loss, _ in others)] == pytest.approx(want) and solver.decode(ids) == text
     encoded = pieces.encode_pieces(documents(spark, texts), model)
