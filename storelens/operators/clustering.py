@@ -37,7 +37,7 @@ def rfm_features(lines: DataFrame) -> DataFrame:
 
 
 def rfm_kmeans_segments(lines: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
-    """Customers with a k-means cluster 0..k-1 (ordered by mean monetary value) and its distance."""
+    """Customers with a k-means cluster 0..k-1, in order of mean monetary value."""
     features = rfm_features(lines)
     pipeline = Pipeline(
         stages=[

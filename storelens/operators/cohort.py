@@ -68,15 +68,6 @@ def cohort_kpis(cohorts: DataFrame) -> DataFrame:
     )
 
 
-def customer_cohorts(lines: DataFrame) -> DataFrame:
-    """Cohort month of each non-null customer of the slice."""
-    return (
-        lines.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.min("order_month").alias("cohort_month"))
-    )
-
-
 # DuckDB reference SQL over the raw tables.
 
 COHORT_RETENTION_SQL = f"""

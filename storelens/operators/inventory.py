@@ -18,6 +18,7 @@ from storelens.functions.sqltext import exact_ratio_sql
 from storelens.operators.sales import SALES_LINES_SQL
 from storelens.operators.scalars import attach_scalars, one_row
 from storelens.operators.variants import variant_attributes
+from storelens.plans.storage import materialize
 from storelens.sources.shop import Shop
 
 CRITICAL = "Critical: out of stock"
@@ -48,22 +49,21 @@ def product_stock(shop: Shop) -> DataFrame:
 
 
 def daily_article_sales(lines: DataFrame) -> DataFrame:
-    """Units and exact revenue per (article, order day), with the article's product.
+    """Units and exact revenue per (article, order day), stored once.
 
-    The ABC and variant-stock tables both start from this one aggregate (identical plans
-    share one exchange), and the last order day is read from it instead of rescanning lines.
+    The ABC and variant-stock tables both take this instead of the lines, so the positions are
+    read once for both, and for the last order day too.
     """
-    return lines.groupBy("article_id", "order_date").agg(
-        F.first("product_id").alias("product_id"),
-        F.first("product_name").alias("product_name"),
-        F.first("category").alias("category"),
-        F.sum("units").alias("units"),
-        F.sum("revenue").alias("revenue"),
-    )
+    per_day = lines.groupBy("article_id", "product_id", "order_date")
+    return materialize(per_day.agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue")))
+
 
+def _dated(sold: DataFrame) -> DataFrame:
+    return attach_scalars(sold, sold.agg(F.max("order_date").alias("_last_day")))
 
-def _last_day(daily: DataFrame) -> DataFrame:
-    return daily.agg(F.max("order_date").alias("_last_day"))
+
+def _product_names(shop: Shop) -> DataFrame:
+    return shop.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "category")
 
 
 def _is_recent(day: Column) -> Column:
@@ -86,13 +86,12 @@ def days_of_stock(stock: Column, recent_units: Column) -> Column:
     return ratio_half_up(stock, recent_units, 1, RECENT_DAYS)
 
 
-def abc_products(lines: DataFrame, shop: Shop, num_partitions: int | None = None) -> DataFrame:
-    """Per sold product: revenue share, cumulative share, ABC class and stock cover."""
-    daily = daily_article_sales(lines)
-    dated = attach_scalars(daily, _last_day(daily))
-    per_product = dated.groupBy("product_id").agg(
-        F.first("product_name").alias("product_name"),
-        F.first("category").alias("category"),
+def abc_products(sold: DataFrame, shop: Shop, num_partitions: int | None = None) -> DataFrame:
+    """Per sold product: revenue share, cumulative share, ABC class and stock cover.
+
+    ``sold`` holds sales lines or, to read them only once, their ``daily_article_sales``.
+    """
+    per_product = _dated(sold).groupBy("product_id").agg(
         F.sum("units").alias("units_sold"),
         F.round(F.sum("revenue"), 2).cast("decimal(38,2)").alias("revenue"),
         F.coalesce(F.sum(F.when(_is_recent(F.col("order_date")), F.col("units"))), F.lit(0))
@@ -107,7 +106,8 @@ def abc_products(lines: DataFrame, shop: Shop, num_partitions: int | None = None
     )
     # Read from the checkpointed ranking, so the per-product aggregate is not recomputed.
     total = ranked.agg(F.sum("revenue").alias("_total"))
-    stocked = attach_scalars(ranked, total).join(product_stock(shop), "product_id", "left")
+    named = attach_scalars(ranked, total).join(_product_names(shop), "product_id")
+    stocked = named.join(product_stock(shop), "product_id", "left")
     stock = F.coalesce(F.col("units_in_stock"), F.lit(0)).cast("long")
     recent = F.col("units_sold_last_90_days")
     cum, tot = F.col("cumulative_revenue"), F.col("_total")
@@ -140,19 +140,17 @@ def abc_summary(abc: DataFrame) -> DataFrame:
     )
 
 
-def variant_stock(lines: DataFrame, shop: Shop) -> DataFrame:
-    """Stock cover per article sold in the last 90 days of the slice with size and color."""
-    daily = daily_article_sales(lines)
-    dated = attach_scalars(daily, _last_day(daily))
+def variant_stock(sold: DataFrame, shop: Shop) -> DataFrame:
+    """Stock cover per article sold in the last 90 days of the slice with size and color.
+
+    ``sold`` is the same as for ``abc_products``.
+    """
     recent = (
-        dated.filter(_is_recent(F.col("order_date")))
-        .groupBy("article_id")
-        .agg(
-            F.first("product_id").alias("product_id"),
-            F.first("product_name").alias("product_name"),
-            F.first("category").alias("category"),
-            F.sum("units").alias("units_sold_last_90_days"),
-        )
+        _dated(sold)
+        .filter(_is_recent(F.col("order_date")))
+        .groupBy("article_id", "product_id")
+        .agg(F.sum("units").alias("units_sold_last_90_days"))
+        .join(_product_names(shop), "product_id")
     )
     with_attrs = recent.join(variant_attributes(shop), "article_id")
     stocked = with_attrs.join(article_stock(shop.stock).select("article_id", "units_in_stock"), "article_id", "left")

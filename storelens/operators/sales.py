@@ -127,9 +127,8 @@ def monthly_category_sales(lines: DataFrame) -> DataFrame:
 
 def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue (nulls first), ties by product id."""
-    per_product = lines.groupBy("product_id").agg(
-        F.first("product_name").alias("product_name"),
-        F.first("category").alias("category"),
+    # Name and category follow from the id; as keys they keep the aggregate hash-based.
+    per_product = lines.groupBy("product_id", "product_name", "category").agg(
         F.count_distinct("order_id").alias("orders"),
         F.sum("units").alias("units_sold"),
         money(F.sum("revenue")).alias("revenue"),

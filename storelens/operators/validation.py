@@ -30,12 +30,15 @@ from storelens.sources.shop import Shop
 def baseline_totals(shop: Shop) -> DataFrame:
     """Unfiltered orders, customers, units and revenue from orders and positions alone."""
     orders = shop.orders.select(F.col("id").alias("orderid"), "customer")
-    matched = shop.positions.join(orders, "orderid")
-    return matched.agg(
+    # One row per order first: distinct counts multiply the rows they see.
+    per_order = shop.positions.join(orders, "orderid").groupBy("orderid", "customer").agg(
+        F.sum("amount").alias("units"), F.sum(F.col("amount") * F.col("price")).alias("revenue")
+    )
+    return per_order.agg(
         F.count_distinct("orderid").alias("orders"),
         F.count_distinct("customer").alias("purchasing_customers"),
-        F.sum("amount").cast("long").alias("units_sold"),
-        money(F.sum(F.col("amount") * F.col("price"))).alias("revenue"),
+        F.sum("units").cast("long").alias("units_sold"),
+        money(F.sum("revenue")).alias("revenue"),
     )
 
 
@@ -51,6 +54,14 @@ def join_rowcount_check(shop: Shop) -> DataFrame:
     return one_row(before, after).withColumn("counts_match", F.col("rows_before") == F.col("rows_after"))
 
 
+def _beyond_rounding(total: Column, rows: Column) -> Column:
+    """Whether a sum of rounded figures differs from ``revenue`` by more than half a cent for each.
+
+    Counted in half cents: a limit with three decimals would be rounded to two when compared.
+    """
+    return F.abs(total - F.col("revenue")) * 200 > rows + 1
+
+
 def reconcile_overview(overview: DataFrame, monthly: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly and category breakdowns against the overview totals."""
 
@@ -68,8 +79,7 @@ def reconcile_overview(overview: DataFrame, monthly: DataFrame, categories: Data
         return F.when(F.col(f"{prefix}_units") != F.col("units_sold"), 1).otherwise(0)
 
     def revenue_off(prefix: str) -> Column:
-        allowed = F.lit(0.005).cast("decimal(4,3)") * (F.col(f"{prefix}_rows") + 1)
-        return F.when(F.abs(F.col(f"{prefix}_revenue") - F.col("revenue")) > allowed, 1).otherwise(0)
+        return F.when(_beyond_rounding(F.col(f"{prefix}_revenue"), F.col(f"{prefix}_rows")), 1).otherwise(0)
 
     return row.select(
         (units_off("m") + units_off("c")).cast("long").alias("units_violations"),
@@ -162,10 +172,9 @@ def abc_invariants(abc: DataFrame, overview: DataFrame) -> DataFrame:
     )
     last = shares.filter(F.col(ROW) == F.col(TOTAL)).agg(F.max("cumulative_revenue_pct").alias("_last_pct"))
     row = one_row(counts, overview.select("revenue"), falling, last)
-    allowed = F.lit(0.005).cast("decimal(4,3)") * (F.col("_rows") + 1)
     return row.select(
         F.col("product_violations").cast("long"),
-        F.when(F.abs(F.col("_abc_revenue") - F.col("revenue")) > allowed, 1).otherwise(0).cast("long").alias(
+        F.when(_beyond_rounding(F.col("_abc_revenue"), F.col("_rows")), 1).otherwise(0).cast("long").alias(
             "revenue_violations"
         ),
         F.col("monotone_violations").cast("long"),

@@ -121,10 +121,12 @@ def refresh_all_reports(spark: SparkSession, source: str, output: str | None = N
     write("cohort_retention", cohort.cohort_retention(lines))
     scores = write("rfm_customers", rfm.rfm_customers(lines))
     write("rfm_segments", rfm.rfm_segments(scores))
-    write("basket_pairs", basket.basket_pairs(lines))
-    write("basket_sizes", basket.basket_sizes(lines))
-    abc = write("abc_products", inventory.abc_products(lines, shop))
-    stock = write("variant_stock", inventory.variant_stock(lines, shop))
+    sets = basket.category_sets(lines)
+    write("basket_pairs", basket.category_pairs(sets))
+    write("basket_sizes", basket.set_sizes(sets))
+    daily = inventory.daily_article_sales(lines)
+    abc = write("abc_products", inventory.abc_products(daily, shop))
+    stock = write("variant_stock", inventory.variant_stock(daily, shop))
     write("restock_priorities", inventory.restock_priorities(inventory.variant_stock_abc(stock, abc)))
     write("variant_demand", variants.variant_demand(lines, shop))
     write("quality_report", quality.quality_report(shop))

@@ -154,7 +154,7 @@ def cohort_page(
 ) -> DataFrame:
     """Cohort retention table (written) with the cohort KPIs derived next to it."""
     out = _out(spark, output, "cohort")
-    lines = stored_lines(load_shop(spark, source), out, flt)
+    lines = _lines(spark, source, flt)[1]
     cohorts = replace_table(cohort.cohort_retention(lines), join_path(out, "cohort_retention"))
     replace_table(cohort.cohort_kpis(cohorts), join_path(out, "cohort_kpis"))
     return cohorts
@@ -170,7 +170,7 @@ def rfm_page(
 ) -> DataFrame:
     """Customer scores (written), segment summary (written) and KPIs."""
     out = _out(spark, output, "rfm")
-    lines = stored_lines(load_shop(spark, source), out, flt)
+    lines = _lines(spark, source, flt)[1]
     scores = replace_table(rfm.rfm_customers(lines), join_path(out, "rfm_customers"))
     replace_table(rfm.rfm_segments(scores), join_path(out, "rfm_segments"))
     replace_table(rfm.rfm_kpis(scores), join_path(out, "rfm_kpis"))
@@ -189,14 +189,13 @@ def rfm_kpis_report(spark: SparkSession, source: str) -> DataFrame:
 
 def cohort_segment_mix_report(spark: SparkSession, source: str) -> DataFrame:
     """Customers and revenue per (acquisition cohort, RFM segment)."""
-    lines = _lines(spark, source)[1]
-    return rfm.cohort_segment_mix(lines, rfm.rfm_customers(lines))
+    return rfm.cohort_segment_mix(rfm.scored_customers(_lines(spark, source)[1]))
 
 
 def customer_profile_report(spark: SparkSession, source: str) -> DataFrame:
     """One row per shopper: email, sales totals, cohort month and segment."""
     shop, lines = _lines(spark, source)
-    return rfm.customer_profile(lines, rfm.rfm_customers(lines), shop.shoppers)
+    return rfm.customer_profile(rfm.scored_customers(lines), shop.shoppers)
 
 
 # Basket -----------------------------------------------------------------------------
@@ -206,9 +205,9 @@ def basket_page(
 ) -> DataFrame:
     """Category pairs (written), basket sizes (written) and the minimum-support view."""
     out = _out(spark, output, "basket")
-    lines = stored_lines(load_shop(spark, source), out, flt)
-    pairs = replace_table(basket.basket_pairs(lines), join_path(out, "basket_pairs"))
-    replace_table(basket.basket_sizes(lines), join_path(out, "basket_sizes"))
+    sets = basket.category_sets(_lines(spark, source, flt)[1])
+    pairs = replace_table(basket.category_pairs(sets), join_path(out, "basket_pairs"))
+    replace_table(basket.set_sizes(sets), join_path(out, "basket_sizes"))
     basket.basket_pairs_min(pairs).createOrReplaceTempView("basket_pairs_min")
     return pairs
 
@@ -245,18 +244,17 @@ def abc_page(
 ) -> DataFrame:
     """Product ABC table (written) with variant stock and restock priorities written too."""
     out = _out(spark, output, "abc")
-    shop = load_shop(spark, source)
-    lines = stored_lines(shop, out, flt)
-    abc = replace_table(inventory.abc_products(lines, shop), join_path(out, "abc_products"))
-    stock = replace_table(inventory.variant_stock(lines, shop), join_path(out, "variant_stock"))
+    shop, daily = _daily(spark, source, flt)
+    abc = replace_table(inventory.abc_products(daily, shop), join_path(out, "abc_products"))
+    stock = replace_table(inventory.variant_stock(daily, shop), join_path(out, "variant_stock"))
     priorities = inventory.restock_priorities(inventory.variant_stock_abc(stock, abc))
     replace_table(priorities, join_path(out, "restock_priorities"))
     return abc
 
 
-def _abc(spark: SparkSession, source: str) -> tuple[Shop, DataFrame, DataFrame]:
-    shop, lines = _lines(spark, source)
-    return shop, lines, inventory.abc_products(lines, shop)
+def _daily(spark: SparkSession, source: str, flt: SalesFilter = DEFAULT) -> tuple[Shop, DataFrame]:
+    shop, lines = _lines(spark, source, flt)
+    return shop, inventory.daily_article_sales(lines)
 
 
 def product_stock_report(spark: SparkSession, source: str) -> DataFrame:
@@ -271,18 +269,19 @@ def article_stock_report(spark: SparkSession, source: str) -> DataFrame:
 
 def abc_summary_report(spark: SparkSession, source: str) -> DataFrame:
     """Products, revenue, units and stock per ABC class."""
-    return inventory.abc_summary(_abc(spark, source)[2])
+    shop, daily = _daily(spark, source)
+    return inventory.abc_summary(inventory.abc_products(daily, shop))
 
 
 def variant_stock_report(spark: SparkSession, source: str) -> DataFrame:
     """Stock cover per article sold in the last 90 days."""
-    shop, lines = _lines(spark, source)
-    return inventory.variant_stock(lines, shop)
+    shop, daily = _daily(spark, source)
+    return inventory.variant_stock(daily, shop)
 
 
 def _variant_stock_abc(spark: SparkSession, source: str) -> DataFrame:
-    shop, lines, abc = _abc(spark, source)
-    return inventory.variant_stock_abc(inventory.variant_stock(lines, shop), abc)
+    shop, daily = _daily(spark, source)
+    return inventory.variant_stock_abc(inventory.variant_stock(daily, shop), inventory.abc_products(daily, shop))
 
 
 def variant_stock_abc_report(spark: SparkSession, source: str) -> DataFrame:
@@ -297,9 +296,10 @@ def restock_priorities_report(spark: SparkSession, source: str) -> DataFrame:
 
 def inventory_kpis_report(spark: SparkSession, source: str) -> DataFrame:
     """Products sold, class-A products and priority variants."""
-    shop, lines, abc = _abc(spark, source)
+    shop, daily = _daily(spark, source)
+    abc = inventory.abc_products(daily, shop)
     priorities = inventory.restock_priorities(
-        inventory.variant_stock_abc(inventory.variant_stock(lines, shop), abc)
+        inventory.variant_stock_abc(inventory.variant_stock(daily, shop), abc)
     )
     return inventory.inventory_kpis(abc, priorities)
 
@@ -361,13 +361,14 @@ def quality_page(spark: SparkSession, source: str, output: str | None = None) ->
 
 def quality_kpis_report(spark: SparkSession, source: str) -> DataFrame:
     """Checks run, checks to review, records detected and the latest order day."""
-    shop = load_shop(spark, source)
+    shop = unique_positions_once(load_shop(spark, source), _out(spark, None, "quality"))
     return quality.quality_kpis(quality.quality_report(shop), sales.dataset_bounds(shop))
 
 
 def quality_failures_report(spark: SparkSession, source: str) -> DataFrame:
     """Data-quality checks that need review."""
-    return quality.quality_failures(quality.quality_report(load_shop(spark, source)))
+    shop = unique_positions_once(load_shop(spark, source), _out(spark, None, "quality"))
+    return quality.quality_failures(quality.quality_report(shop))
 
 
 def _check(fn):
@@ -430,12 +431,14 @@ def rfm_invariants_report(spark: SparkSession, source: str) -> DataFrame:
 def basket_invariants_report(spark: SparkSession, source: str) -> DataFrame:
     """Basket invariants: pair recount and value ranges."""
     lines = _lines(spark, source)[1]
-    return validation.basket_invariants(basket.basket_sizes(lines), basket.basket_pairs(lines))
+    sets = basket.category_sets(lines)
+    return validation.basket_invariants(basket.set_sizes(sets), basket.category_pairs(sets))
 
 
 def abc_invariants_report(spark: SparkSession, source: str) -> DataFrame:
     """ABC invariants: one row per product, totals, rising cumulative share."""
-    shop, lines, abc = _abc(spark, source)
+    shop, lines = _lines(spark, source)
+    abc = inventory.abc_products(inventory.daily_article_sales(lines), shop)
     return validation.abc_invariants(abc, sales.overview_kpis(lines))
 
 
@@ -446,7 +449,9 @@ def variant_invariants_report(spark: SparkSession, source: str) -> DataFrame:
     return validation.variant_invariants(demand, lines, sales.overview_kpis(lines), shop)
 
 
-def validation_run(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def validation_run(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
     """Every reconciliation and invariant check on one set of stored lines; table written."""
     out = _out(spark, output, "validation")
     shop = load_shop(spark, source)

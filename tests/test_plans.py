@@ -4,6 +4,7 @@ import re
 
 from storelens.operators import inventory, quality, rfm, sales
 from storelens.plans.filters import SalesFilter
+from storelens.plans.storage import materialize
 from storelens.sources.shop import load_shop
 
 
@@ -52,3 +53,15 @@ def test_global_rankings_do_not_move_rows_into_one_task(spark, small_dir):
             # The only global windows run over the per-bucket offset table.
             assert "_order_bucket" in window, window
         assert not re.search(r"ntile\(", plan)
+
+
+def test_stock_and_product_tables_aggregate_by_hash_and_read_positions_once(spark, small_dir, monkeypatch):
+    shop = load_shop(spark, small_dir)
+    stored = []
+    monkeypatch.setattr(inventory, "materialize", lambda df: stored.append(physical(df)) or materialize(df))
+    daily = inventory.daily_article_sales(sales.sales_lines(shop))
+    plans = [physical(inventory.abc_products(daily, shop)), physical(inventory.variant_stock(daily, shop))]
+    assert len(stored) == 1 and stored[0].count("order_positions.parquet") == 1
+    assert not any("order_positions.parquet" in plan for plan in plans)
+    for plan in (*stored, *plans, physical(sales.top_products(sales.sales_lines(shop)))):
+        assert "SortAggregate" not in plan
