@@ -2,9 +2,9 @@
 
 Every function takes ``(spark, source)`` where ``source`` is the folder holding the ten
 shop tables.  Simple reports return a lazy plan.  The page jobs (overview, cohorts,
-RFM, basket, ABC, variants, quality) build the sales lines once as a written table and
-store their companion results next to it, under ``output`` - by default a new folder
-below the session's checkpoint folder.  Written tables are replaced on a rerun, never
+RFM, basket, ABC, variants, quality) compute what their results share once and write
+all results under ``output`` - by default a new folder below the session's checkpoint
+folder.  Written tables are replaced on a rerun, never
 appended to.
 """
 
