@@ -184,6 +184,39 @@ def test_every_single_edit_is_found(spark):
     assert {r["doc_id"] for r in lines.repeated_lines(docs).collect()} == {3 * i for i in range(1, len(edits) + 1)}
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_longer_lines_may_have_more_edits(spark):
+    rng = random.Random(8)
+    every = []
+    for size in (25, 37, 49, 58, 63):  # edits anywhere, often one more than allowed
+        base = "".join(rng.choice("abcdefgh ") for _ in range(size - 1)) + "z"
+        every.append(base)
+        for _ in range(12):
+            line = base
+            for _ in range(rng.randint(1, size // 12 + 1) if size < 60 else 1):
+                i = rng.randrange(1, len(line) - 1)
+                line = line[:i] + rng.choice(["", "X", "XY"]) + line[i + rng.randrange(2) :]
+            every.append(line)
+    words = sentence(rng, count=60).split(" ")
+    every += [" ".join(words), " ".join(["other", *words[1:30], "words", *words[31:]]), " ".join(words[:40] + words[20:40])]
+    signs = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(80))
+    every += [signs, signs[:20] + "門門" + signs[21:50] + signs[52:]]
+    late = {
+        3 * i for i, a in enumerate(every)
+        if any(a == b or edit_distance(a, b) <= min(len(a), len(b)) // 12 for b in every[:i])
+    }
+    assert {3 * (len(every) - 4), 3 * (len(every) - 1)} <= late and len(late) < len(every) - 8
+    assert {r["doc_id"] for r in lines.repeated_lines(documents(spark, every)).collect()} == late
+
+
 def test_pieces_against_all_segmentations(spark, texts):
     model = pieces.read_model()
     solver = pieces.Segmenter(model, 4)
