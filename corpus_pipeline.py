@@ -18,7 +18,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without lines that ten or more of them share, but for the first place."""
+    """Documents without lines that repeat an earlier line; the first place of each stays."""
     return lines.drop_boilerplate(docs)
 
 

@@ -9,6 +9,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from storelens.llm import chat, embeddings, fingerprints, lines, mixing, pieces, private_data, quality, shingles, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -184,6 +185,12 @@ def test_every_single_edit_is_found(spark):
     assert {r["doc_id"] for r in lines.repeated_lines(docs).collect()} == {3 * i for i in range(1, len(edits) + 1)}
 
 
+def test_corpus_keeps_one_place_of_every_line(spark):
+    docs = documents(spark, ["first\nshared by two", "second\nshared by two", "shared by two"])
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_shared_lines(spark, docs, "").collect()}
+    assert left == {0: "first\nshared by two", 3: "second"}
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
