@@ -124,7 +124,7 @@ def candidates(docs: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 own = list(ruled_spans(text))
                 ruled = sorted((s, e) for k, s, e, passed in own if passed)
-                own += [(k, s, e, False) for k, s, e in proposed_spans(text) if not any(s < b and a < e for a, b in ruled)] if own or re.search("[0-9]|[(\\[]at", text) else []
+                own += [(k, s, e, False) for k, s, e in proposed_spans(text) if not any(s < b and a < e for a, b in ruled)] if own or re.search("[0-9]|(?i:[(\\[]at)", text) else []
                 found += [(*x, _votes(text, *x), _form(text, *x[:3])) for x in own]
                 ends.append(len(found))
             columns = [pa.array([x[i] for x in found], pa.bool_() if name == "passed" else pa.int32()) for i, name in enumerate(fields)]

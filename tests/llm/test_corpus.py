@@ -94,6 +94,12 @@ def test_private_data_keeps_ruled_spans_and_adds_others(spark):
     assert private_data.find_private_data(documents(spark, [])).count() == 0
 
 
+def test_spelled_out_addresses_in_capitals_are_proposed(spark):
+    # The addresses are made up for the test.
+    docs = documents(spark, ["jo (AT) site (DOT) org", "jo [At] site [dot] org"])
+    assert [len(r["spans"]) for r in private_data.candidates(docs).collect()] == [1, 1]
+
+
 def test_labeler_reliabilities_follow_agreement():
     # Rules and lists agree on most spans; context is silent.  Votes: no 0, yes 1, silent 2.
     votes = np.array([1 + 3 + 18, 0 + 0 + 18, 1 + 0 + 18])
