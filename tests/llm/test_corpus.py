@@ -275,6 +275,15 @@ def test_similar_vectors(spark):
     assert embeddings.similar_vectors(vectors.limit(0)).count() == 0
 
 
+def test_recall_weighs_every_vector_the_same():
+    near = np.eye(4, 2000, dtype=bool)
+    near[0] = True
+    found = near.copy()
+    found[1:] = False  # the large group is found, the three other vectors are missed
+    assert embeddings.mean_recall(near, found) == 0.25 and embeddings.mean_recall(near, near) == 1
+    assert embeddings.mean_recall(near[:0], found[:0]) == 1
+
+
 def test_repeated_passages(spark, texts):
     words = {i * 3: WORD.findall(t or "") for i, t in enumerate(texts)}
     first = {}
