@@ -13,7 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.operators import basket, cohort, inventory, quality, rfm, sales, validation, variants
+from storelens.operators import (
+    accounts, basket, cohort, cube, forecast, inventory, lateness, offers, quality, rfm, sales, validation, variants,
+)
+from storelens.operators.scalars import one_row
 from storelens.plans.filters import DEFAULT, SalesFilter
 from storelens.plans.storage import join_path, replace_table, scratch_folder
 from storelens.sources import schemas
@@ -147,6 +150,71 @@ def order_detail_report(spark: SparkSession, source: str) -> DataFrame:
     return sales.order_detail(load_shop(spark, source))
 
 
+def filter_cube_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Overview figures for every choice of month, category, audience and label, written as a table."""
+    cells = cube.filter_cube(_lines(spark, source)[1])
+    return replace_table(cells, join_path(_out(spark, output, "cube"), "filter_cube"))
+
+
+HEADLINES = (
+    "orders", "purchasing_customers", "units_sold", "revenue", "revenue_per_order", "cohorts", "peak_revenue_retention",
+    "champions", "at_risk", "multi_category_orders", "max_categories", "products_sold", "class_a_products",
+    "priority_variants", "priority_variants_class_a", "total_units",
+)
+
+
+def filtered_pages(
+    spark: SparkSession, source: str, output: str | None = None, flt: SalesFilter = DEFAULT
+) -> DataFrame:
+    """The tables of all six dashboard pages for one filter, and one row with their headline figures.
+
+    The slice is read and joined once, and every page starts from that table.
+    """
+    out = _out(spark, output, "pages")
+    shop = load_shop(spark, source)
+    lines = stored_lines(shop, out, flt)
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        return replace_table(table, join_path(out, name))
+
+    overview = write("overview_kpis", sales.overview_kpis(lines))
+    write("monthly_sales", sales.monthly_sales(lines))
+    write("category_sales", sales.category_sales(lines))
+    write("top_products", sales.top_products(lines))
+    write("customer_mix", sales.customer_mix(lines))
+    cohorts = write("cohort_retention", cohort.cohort_retention(lines))
+    scores = write("rfm_customers", rfm.rfm_customers(lines))
+    write("rfm_segments", rfm.rfm_segments(scores))
+    sets = basket.category_sets(lines)
+    write("basket_pairs", basket.category_pairs(sets))
+    baskets = write("basket_sizes", basket.set_sizes(sets))
+    daily = inventory.daily_article_sales(lines)
+    abc = write("abc_products", inventory.abc_products(daily, shop))
+    stock = write("variant_stock", inventory.variant_stock(daily, shop))
+    priorities = write("restock_priorities", inventory.restock_priorities(inventory.variant_stock_abc(stock, abc)))
+    demand = write("variant_demand", variants.variant_demand(lines, shop))
+    sizes = write("size_demand", variants.size_demand(demand))
+    colors = write("color_demand", variants.color_demand(demand))
+    write("top_color_combos", variants.top_color_combos(colors))
+    headlines = one_row(
+        overview,
+        cohort.cohort_kpis(cohorts).drop("customers"),
+        rfm.rfm_kpis(scores).drop("customers"),
+        basket.basket_kpis(baskets).drop("orders"),
+        inventory.inventory_kpis(abc, priorities),
+        variants.variant_kpis(demand, sizes, colors),
+    )
+    return write("headlines", headlines.select(*HEADLINES))
+
+
+def recent_core_range_pages(spark: SparkSession, source: str) -> DataFrame:
+    """All pages for women's and men's tops, dresses, footwear, outerwear and knitwear since July 2022."""
+    flt = SalesFilter.between(
+        "2022-07-01", categories=["tops", "dresses", "footwear", "outerwear", "knitwear"], audiences=["women", "men"]
+    )
+    return filtered_pages(spark, source, flt=flt)
+
+
 # Cohorts and RFM --------------------------------------------------------------------
 
 def cohort_page(
@@ -198,6 +266,27 @@ def customer_profile_report(spark: SparkSession, source: str) -> DataFrame:
     return rfm.customer_profile(rfm.scored_customers(lines), shop.shoppers)
 
 
+def merge_duplicate_shoppers(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Merge accounts that share a mailbox; write the shoppers that stay, and all orders and addresses with them.
+
+    Returns the merged accounts.  The written tables have the names of the source, which stays as it is.
+    """
+    out = _out(spark, output, "accounts")
+    shop = load_shop(spark, source)
+    merged = replace_table(accounts.merged_accounts(shop), join_path(out, "merged_accounts"))
+    replace_table(accounts.surviving_shoppers(shop, merged), join_path(out, "shoppers"))
+    replace_table(accounts.with_surviving_owner(shop.orders, "customer", merged), join_path(out, "shop_order"))
+    replace_table(accounts.with_surviving_owner(shop.addresses, "customerid", merged), join_path(out, "addresses"))
+    return accounts.merge_summary(shop, merged)
+
+
+def cross_sell_offers_report(spark: SparkSession, source: str) -> DataFrame:
+    """Up to five products for each customer that go with what they have bought."""
+    shop = load_shop(spark, source)
+    lines = stored_lines(shop, _out(spark, None, "offers"))
+    return offers.cross_sell_offers(lines, basket.product_pairs(lines), shop.products, rfm.rfm_customers(lines))
+
+
 # Basket -----------------------------------------------------------------------------
 
 def basket_page(
@@ -304,6 +393,11 @@ def inventory_kpis_report(spark: SparkSession, source: str) -> DataFrame:
     return inventory.inventory_kpis(abc, priorities)
 
 
+def demand_forecast_report(spark: SparkSession, source: str) -> DataFrame:
+    """Units of each product for the next three months, and the same forecast tried on the latest three."""
+    return forecast.demand_forecast(_lines(spark, source)[1])
+
+
 # Size and color ---------------------------------------------------------------------
 
 def variant_page(
@@ -394,6 +488,11 @@ negative_stock_report = _check(quality.negative_stock)
 duplicate_stock_report = _check(quality.duplicate_stock)
 
 
+def late_load_monitor_report(spark: SparkSession, source: str) -> DataFrame:
+    """Orders and positions loaded each day, and those more than 24 hours after their order."""
+    return lateness.late_load_monitor(load_shop(spark, source))
+
+
 # Validation -------------------------------------------------------------------------
 
 def baseline_totals_report(spark: SparkSession, source: str) -> DataFrame:
@@ -493,3 +592,21 @@ def rfm_kmeans_segments_report(spark: SparkSession, source: str) -> DataFrame:
     from storelens.operators.clustering import rfm_kmeans_segments
 
     return rfm_kmeans_segments(_lines(spark, source)[1])
+
+
+# DuckDB reference SQL over the raw tables.
+
+def _recent_core_range(sql: str) -> str:
+    """A report's statement over the slice of ``recent_core_range_pages``."""
+    return sql.replace(sales.SALES_LINES_SQL, sales.SALES_LINES_SQL + """ AND o.ordertimestamp >= TIMESTAMP '2022-07-01'
+      AND pr.category IN ('tops', 'dresses', 'footwear', 'outerwear', 'knitwear') AND pr.gender IN ('women', 'men')""")
+
+
+RECENT_CORE_RANGE_PAGES_SQL = f"""
+SELECT o.orders, o.purchasing_customers, o.units_sold, o.revenue, o.revenue_per_order, c.cohorts, c.peak_revenue_retention,
+       r.champions, r.at_risk, b.multi_category_orders, b.max_categories, i.products_sold, i.class_a_products,
+       i.priority_variants, i.priority_variants_class_a, v.total_units
+FROM ({_recent_core_range(sales.OVERVIEW_KPIS_SQL)}) o, ({_recent_core_range(cohort.COHORT_KPIS_SQL)}) c,
+     ({_recent_core_range(rfm.RFM_KPIS_SQL)}) r, ({_recent_core_range(basket.BASKET_KPIS_SQL)}) b,
+     ({_recent_core_range(inventory.INVENTORY_KPIS_SQL)}) i, ({_recent_core_range(variants.VARIANT_KPIS_SQL)}) v
+"""
