@@ -2,9 +2,9 @@
 
 Positions are loaded in batches by load time (``created``), oldest first.  Each batch is
 merged into a curated table keyed by position id: unseen ids are inserted, known ids
-replaced.  The table is partitioned by id range, and a batch rewrites only the ranges it
-touches (dynamic partition overwrite), so a batch costs in proportion to its own size
-rather than to the whole table.
+replaced.  The table is partitioned by id range, and a batch reads and rewrites only the
+ranges it touches (dynamic partition overwrite), so a batch costs in proportion to its own
+size rather than to the whole table.
 
 What is new is told by files, not by load times: a delivery is the set of files (by path,
 time and size) that no finished run has loaded, so rows that come late with an older load time
@@ -17,24 +17,21 @@ replayed and overlapping batches harmless.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import sales
+from storelens.plans.running_totals import ID_RANGE, RANGE_WIDTH, add_batch, id_range, in_touched_ranges, stored_totals
 from storelens.plans.storage import join_path, materialize, read_if_present, scratch_folder
 from storelens.sources import schemas
-from storelens.sources.shop import load_shop, read_table
+from storelens.sources.shop import load_shop, table_path
 
-ID_RANGE = "id_range"
-DEFAULT_RANGE_WIDTH = 1_000_000
 
-
-def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width: int = DEFAULT_RANGE_WIDTH) -> None:
+def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width: int = RANGE_WIDTH) -> None:
     """Upsert ``batch`` into the id-range partitioned table at ``table``."""
-    incoming = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, F.floor(F.col("id") / range_width).cast("long"))
+    incoming = batch.dropDuplicates(["id"]).withColumn(ID_RANGE, id_range("id", range_width))
     # The batch is read twice (its id ranges, then the merge); keep it for that span only.
     incoming = incoming.persist()
     try:
@@ -42,9 +39,7 @@ def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width:
         if current is None:
             merged = incoming
         else:
-            # Only the id ranges that the batch touches are read and written again.
-            touched = incoming.select(ID_RANGE).distinct()
-            kept = current.join(touched, ID_RANGE, "left_semi").join(incoming.select("id"), "id", "left_anti")
+            kept = in_touched_ranges(current, incoming).join(incoming.select("id"), "id", "left_anti")
             merged = kept.unionByName(incoming)
         # Cut the lineage to the table before overwriting the partitions it was read from.
         merged = materialize(merged)
@@ -59,56 +54,57 @@ def merge_by_id(spark: SparkSession, batch: DataFrame, table: str, range_width:
     )
 
 
-def load_windows(positions: DataFrame, unit: str = "month") -> list[dt.datetime]:
-    """Start of every load window (``unit`` of ``created``) that holds positions, oldest first."""
-    starts = positions.select(F.date_trunc(unit, "created").alias("start")).distinct().orderBy("start")
+def load_windows(rows: DataFrame, unit: str = "month") -> list[dt.datetime]:
+    """Start of every load window (``unit`` of ``created``) that holds rows, oldest first."""
+    starts = rows.select(F.date_trunc(unit, "created").alias("start")).distinct().orderBy("start")
     return [row["start"] for row in starts.collect()]
 
 
-_FILE = "concat_ws('|', _metadata.file_path, _metadata.file_modification_time, _metadata.file_size)"
+_FILE = ["path", "modificationTime", "length"]
 
 
-def commit(spark: SparkSession, state: str, delivery: str, batch: int, loaded_until: dt.datetime | None, files: list[str]) -> None:
-    """Record a loaded batch; the last record of a delivery names its files."""
-    record = spark.createDataFrame(
-        [(delivery, batch, loaded_until, files)], "delivery string, batch int, loaded_until timestamp_ntz, files array<string>"
-    )
-    record.write.mode("overwrite").parquet(join_path(state, f"delivery={delivery}-{batch:08d}"))
+def new_files(spark: SparkSession, source: str, name: str, state: str) -> DataFrame:
+    """Files of table ``name`` that no finished run has loaded, as a fixed list."""
+    # Without their content, files are only listed, not read.
+    files = spark.read.format("binaryFile").load(table_path(spark, source, name)).select(*_FILE)
+    loaded = read_if_present(spark, join_path(state, "files"))
+    return materialize(files if loaded is None else files.join(loaded, _FILE, "left_anti"))
 
 
 def new_batches(
-    spark: SparkSession, positions: DataFrame, state: str, unit: str, max_batches: int | None
-) -> Iterator[tuple[int, DataFrame]]:
-    """Number and rows of each batch that isn't loaded yet, oldest load time first.
+    spark: SparkSession, source: str, name: str, state: str, unit: str, max_batches: int | None
+) -> Iterator[tuple[str, DataFrame]]:
+    """Name and rows of each batch of a table that isn't loaded yet, oldest load time first.
 
-    A batch is committed when the next one is asked for, after the caller has stored it.
+    A batch is committed when the next one is asked for, after the caller has stored it.  The same
+    name always stands for the same rows.
     """
-    log = read_if_present(spark, state)
-    records = [] if log is None else log.select("delivery", "batch", "loaded_until", "files").collect()
-    loaded = {name for record in records for name in record["files"]}
-    files = sorted({row[0] for row in positions.select(F.expr(_FILE)).distinct().collect()} - loaded)
-    if not files:
+    files = new_files(spark, source, name, state)
+    paths = [row["path"] for row in files.select("path").collect()]  # as any read of these files needs
+    if not paths:
         return
-    delivery = hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
-    until = max((r["loaded_until"] for r in records if r["delivery"] == delivery and r["loaded_until"]), default=None)
-    number = max((r["batch"] for r in records), default=-1) + 1
-    new = positions.where(F.expr(_FILE).isin(files)) if loaded else positions
-    starts = load_windows(new, unit)
-    for done, (start, end) in enumerate(pair for pair in zip(starts, [*starts[1:], None]) if until is None or pair[0] >= until):
-        if max_batches is not None and done >= max_batches:
+    delivery = files.agg(F.hex(F.bit_xor(F.xxhash64(*_FILE)))).first()[0]
+    commits = join_path(state, "batches")
+    done = read_if_present(spark, commits)
+    until = None if done is None else done.filter(F.col("delivery") == delivery).agg(F.max("loaded_until")).first()[0]
+    rows = spark.read.schema(schemas.TABLES[name]).parquet(*paths)
+    starts = load_windows(rows, unit)
+    windows = [pair for pair in zip(starts, [*starts[1:], None]) if until is None or pair[0] >= until]
+    for at, (start, end) in enumerate(windows):
+        if max_batches is not None and at >= max_batches:
             return
-        yield number, _window(new, start, end)
+        yield f"b{delivery}-{start:%Y%m%d%H%M%S}", _window(rows, start, end)
         if end is not None:
-            commit(spark, state, delivery, number, end, [])
-        number += 1
-    commit(spark, state, delivery, number, None, files)
+            record = spark.createDataFrame([(delivery, end)], "delivery string, loaded_until timestamp_ntz")
+            record.write.mode("append").parquet(commits)
+    files.write.mode("append").parquet(join_path(state, "files"))
 
 
-def _window(positions: DataFrame, start: dt.datetime, end: dt.datetime | None) -> DataFrame:
+def _window(rows: DataFrame, start: dt.datetime, end: dt.datetime | None) -> DataFrame:
     lower = F.col("created") >= F.lit(start).cast("timestamp_ntz")
     if end is None:
-        return positions.filter(lower)
-    return positions.filter(lower & (F.col("created") < F.lit(end).cast("timestamp_ntz")))
+        return rows.filter(lower)
+    return rows.filter(lower & (F.col("created") < F.lit(end).cast("timestamp_ntz")))
 
 
 def merge_order_positions(
@@ -125,8 +121,7 @@ def merge_order_positions(
     """
     target = target or scratch_folder(spark, "positions")
     table, state = join_path(target, "table"), join_path(target, "_load_state")
-    positions = read_table(spark, source, "order_positions")
-    for _, batch in new_batches(spark, positions, state, unit, max_batches):
+    for _, batch in new_batches(spark, source, "order_positions", state, unit, max_batches):
         merge_by_id(spark, batch, table)
     return _curated_positions(spark, table)
 
@@ -138,40 +133,6 @@ def _curated_positions(spark: SparkSession, table: str) -> DataFrame:
     return current.select(*[F.col(f.name).cast(f.dataType) for f in schemas.ORDER_POSITIONS.fields])
 
 
-def touched_values(batch: DataFrame, key: str) -> list:
-    """Distinct ``key`` values of a batch: calendar months or days, a short bounded list."""
-    return [row[key] for row in batch.select(key).distinct().collect()]
-
-
-def append_and_refresh(batch_lines: DataFrame, lines_table: str, result_table: str, key: str, summarize) -> None:
-    """Add a batch's lines to a store partitioned by ``key``; recompute only the keys it touched.
-
-    Lines are appended to ``lines_table``; the touched partitions are read back (partition
-    pruning), de-duplicated by position id - so a replayed batch changes nothing - and
-    summarised, and the result replaces just those partitions of ``result_table``.  The
-    cost of a batch follows its own size and the size of the partitions it touches, not
-    the whole history.
-    """
-    # The batch is used twice (its keys, then the append); keep it for that span only.
-    batch_lines = batch_lines.persist()
-    try:
-        keys = touched_values(batch_lines, key)
-        if keys:
-            batch_lines.write.mode("append").partitionBy(key).parquet(lines_table)
-    finally:
-        batch_lines.unpersist()
-    if not keys:
-        return
-    spark = batch_lines.sparkSession
-    stored = spark.read.parquet(lines_table).filter(F.col(key).isin(keys)).dropDuplicates(["position_id"])
-    (
-        summarize(stored).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(key)
-        .parquet(result_table)
-    )
-
-
 def upsert_monthly_sales(
     spark: SparkSession,
     source: str,
@@ -181,41 +142,47 @@ def upsert_monthly_sales(
 ) -> DataFrame:
     """Keep a stored monthly sales table current as position batches arrive.
 
-    Each batch's positions are joined to their orders and the (filtered) catalog and
-    appended to a line store partitioned by order month; the months the batch touches
-    are recomputed from that store and replace those months in the stored table.  A
-    commit record per batch lets a stopped run resume.  Returns the stored table.
+    Each batch's positions are joined to their orders and the (filtered) catalog and added to the
+    totals of the months they touch, which replace those months in the stored table.  Positions whose
+    order isn't there yet wait in a table of their own, by ranges of order ids, until a later run finds
+    the order among newly delivered ones.  A commit record per batch lets a stopped run resume.
+    Returns the stored table.
     """
     output = output or scratch_folder(spark, "monthly")
-    lines_table = join_path(output, "lines")
-    monthly_table = join_path(output, "monthly_sales")
-    state = join_path(output, "_load_state")
+    store, waiting = join_path(output, "monthly_sales"), join_path(output, "waiting")
     shop = load_shop(spark, source)
-    orders = shop.orders.select(
-        F.col("id").alias("order_id"),
-        F.col("customer").alias("customer_id"),
-        F.trunc(F.to_date("ordertimestamp"), "month").alias("order_month"),
-    )
-    catalog = sales.catalog(shop)
-    for number, delivered in new_batches(spark, shop.raw_positions, state, unit, max_batches):
-        batch = delivered.dropDuplicates(["id"]).select(
+
+    def dated(orders: DataFrame) -> DataFrame:
+        return orders.select(F.col("id").alias("order_id"), F.trunc(F.to_date("ordertimestamp"), "month").alias("order_month"))
+
+    def add(lines: DataFrame, batch: str) -> None:
+        add_batch(
+            lines.drop(ID_RANGE), batch, store, "order_month",
+            {"units_sold": F.sum("units"), "revenue": F.sum("revenue")}, orders=True,
+        )
+
+    # Orders that came since the last run, for positions that came before them.
+    for batch, placed in new_batches(spark, source, "shop_order", join_path(output, "_order_state"), "year", None):
+        early = read_if_present(spark, waiting)
+        if early is not None:
+            placed = materialize(dated(placed).withColumn(ID_RANGE, id_range("order_id")))
+            found = in_touched_ranges(early, placed).drop(ID_RANGE, "batch").join(placed.drop(ID_RANGE), "order_id")
+            add(materialize(found.dropDuplicates(["position_id"])), f"{batch}-orders")
+
+    articles, orders = sales.catalog(shop).select("article_id"), dated(shop.orders)
+    for batch, delivered in new_batches(spark, source, "order_positions", join_path(output, "_load_state"), unit, max_batches):
+        lines = delivered.dropDuplicates(["id"]).select(
             F.col("id").alias("position_id"),
             F.col("orderid").alias("order_id"),
             F.col("articleid").alias("article_id"),
             F.col("amount").alias("units"),
             (F.col("amount") * F.col("price")).alias("revenue"),
         )
-        batch_lines = batch.join(catalog.select("article_id"), "article_id").join(orders, "order_id")
-        append_and_refresh(
-            batch_lines.withColumn("batch", F.lit(number)), lines_table, monthly_table, "order_month",
-            sales.monthly_sales,
-        )
-    stored = read_if_present(spark, monthly_table)
-    if stored is None:
-        return sales.monthly_sales(sales.sales_lines(shop)).limit(0)
-    return stored.select(
-        F.col("order_month").cast("date").alias("order_month"), "orders", "units_sold", "revenue"
-    )
+        lines = materialize(lines.join(articles, "article_id").drop("article_id").join(orders, "order_id", "left"))
+        early = lines.filter(F.col("order_month").isNull()).drop("order_month").withColumn(ID_RANGE, id_range("order_id"))
+        early.write.mode("overwrite").partitionBy(ID_RANGE).parquet(join_path(waiting, f"batch={batch}"))
+        add(lines.filter(F.col("order_month").isNotNull()), batch)
+    return stored_totals(spark, store, "order_month date, orders bigint, units_sold bigint, revenue decimal(38,2)")
 
 
 # DuckDB reference SQL over the raw tables.

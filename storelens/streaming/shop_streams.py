@@ -2,11 +2,10 @@
 
 Orders and positions arrive as file streams (a landing folder per table, or one
 Parquet file).  Results that need distinct counts are kept current with
-``foreachBatch``: each micro-batch appends its new rows to a store partitioned by month
-and recomputes only the months it touched, replacing those partitions of the result
-table.  Recomputation de-duplicates by position id, so a delivery repeated in any later
-micro-batch - or a replayed micro-batch - counts once.  The streaming checkpoint records
-every committed micro-batch, so a restarted query resumes where it stopped.
+``foreachBatch``: each micro-batch adds its partial sums to running totals, which know the
+position ids counted so far.  So a delivery repeated in any later micro-batch - or a
+replayed micro-batch - counts once, and no old rows are read again.  The streaming
+checkpoint records every committed micro-batch, so a restarted query resumes where it stopped.
 
 The monthly stream joins positions to orders however late either arrives, so the join
 holds state growing with the streams; on a cluster use the RocksDB state store provider.
@@ -14,12 +13,14 @@ holds state growing with the streams; on a cluster use the RocksDB state store p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import sales
-from storelens.plans.incremental import append_and_refresh
-from storelens.plans.storage import join_path, read_if_present, scratch_folder
+from storelens.plans.running_totals import add_batch, stored_totals
+from storelens.plans.storage import join_path, materialize, scratch_folder
 from storelens.sources import schemas
 from storelens.sources.shop import load_shop, table_path
 
@@ -57,11 +58,14 @@ def _run_to_end(
     query.awaitTermination()
 
 
-def _keyed_refresh(lines_table: str, result_table: str, key: str, summarize):
-    """foreachBatch handler: append the micro-batch's lines, recompute the keys it touched."""
+def _totals_handler(
+    store: str, month: str, sums: dict[str, Column], keys: tuple[str, ...] = (), orders: bool = False
+) -> Callable[[DataFrame, int], None]:
+    """foreachBatch handler that adds a micro-batch's lines to the totals in ``store``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_and_refresh(batch.withColumn("batch", F.lit(batch_id)), lines_table, result_table, key, summarize)
+        lines = materialize(batch.dropDuplicates(["position_id"]))
+        add_batch(lines, f"b{batch_id}", store, month, sums, keys, orders)
 
     return handle
 
@@ -76,8 +80,7 @@ def stream_monthly_sales(
     """
     output = output or scratch_folder(spark, "stream-monthly")
     shop = load_shop(spark, source)
-    # Repeated deliveries are removed when the touched months are recomputed (by position
-    # id), so no de-duplication state is needed in front of the join.
+    # The totals count each position id once, so no de-duplication state is needed in front of the join.
     positions = read_stream(spark, source, "order_positions").select(
         F.col("id").alias("position_id"),
         F.col("orderid").alias("order_id"),
@@ -86,9 +89,7 @@ def stream_monthly_sales(
         F.col("price").alias("unit_price"),
     )
     orders = read_stream(spark, source, "shop_order").select(
-        F.col("id").alias("order_id"),
-        F.col("customer").alias("customer_id"),
-        F.to_date("ordertimestamp").alias("order_date"),
+        F.col("id").alias("order_id"), F.to_date("ordertimestamp").alias("order_date")
     )
     lines = (
         positions.join(sales.catalog(shop), "article_id")
@@ -96,51 +97,33 @@ def stream_monthly_sales(
         .select(
             "position_id",
             "order_id",
-            "customer_id",
             F.trunc("order_date", "month").alias("order_month"),
             "units",
             (F.col("units") * F.col("unit_price")).alias("revenue"),
         )
     )
-    result_table = join_path(output, "monthly_sales")
-    handler = _keyed_refresh(join_path(output, "lines"), result_table, "order_month", sales.monthly_sales)
+    store = join_path(output, "monthly_sales")
+    handler = _totals_handler(
+        store, "order_month", {"units_sold": F.sum("units"), "revenue": F.sum("revenue")}, orders=True
+    )
     _run_to_end(
         spark,
         lines.writeStream.foreachBatch(handler),
         join_path(output, "_checkpoint"),
         state_partitions,
     )
-    return _stored(spark, result_table, "order_month date, orders bigint, units_sold bigint, revenue decimal(38,2)")
-
-
-def _stored(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The stored result with the columns and types of ``schema``, empty before the first batch."""
-    empty = spark.createDataFrame([], schema)
-    stored = read_if_present(spark, table)
-    if stored is None:
-        return empty
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in empty.schema])
-
-
-def _quality_counts(positions: DataFrame) -> DataFrame:
-    return positions.groupBy("load_month", "load_day").agg(
-        F.count(F.lit(1)).alias("positions"),
-        F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)).alias("bad_quantity"),
-        F.count_if(F.col("price").isNull() | (F.col("price") <= 0)).alias("bad_price"),
-    )
+    return stored_totals(spark, store, "order_month date, orders bigint, units_sold bigint, revenue decimal(38,2)")
 
 
 def stream_quality_counts(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Per load day: positions received and those failing the quantity and price checks.
 
-    Each micro-batch appends its positions to a store partitioned by load day and
-    recomputes the days it touched.  Repeated deliveries of a position share its load
-    time, so de-duplicating by id within the touched days is exact; it runs as a batch
-    aggregate with map-side combining, so even a very frequently repeated id never
-    concentrates in one task, and no ever-growing de-duplication state is kept.
+    Each micro-batch adds its positions to the counts of their load days.  Repeated deliveries
+    are left out by a batch aggregate with map-side combining, so even a very frequently repeated
+    id never concentrates in one task, and no ever-growing streaming state is kept.
     """
     output = output or scratch_folder(spark, "stream-quality")
-    result_table = join_path(output, "quality_counts")
+    store = join_path(output, "quality_counts")
     positions = read_stream(spark, source, "order_positions").select(
         F.col("id").alias("position_id"),
         "amount",
@@ -148,10 +131,15 @@ def stream_quality_counts(spark: SparkSession, source: str, output: str | None =
         F.to_date("created").alias("load_day"),
         F.trunc(F.to_date("created"), "month").alias("load_month"),
     )
+    counts = {
+        "positions": F.count(F.lit(1)),
+        "bad_quantity": F.count_if(F.col("amount").isNull() | (F.col("amount") <= 0)),
+        "bad_price": F.count_if(F.col("price").isNull() | (F.col("price") <= 0)),
+    }
     # Stored by load month, so a micro-batch rewrites a few partitions rather than one per day.
-    handler = _keyed_refresh(join_path(output, "positions"), result_table, "load_month", _quality_counts)
+    handler = _totals_handler(store, "load_month", counts, ("load_day",))
     _run_to_end(spark, positions.writeStream.foreachBatch(handler), join_path(output, "_checkpoint"))
-    return _stored(spark, result_table, "load_day date, positions bigint, bad_quantity bigint, bad_price bigint")
+    return stored_totals(spark, store, "load_day date, positions bigint, bad_quantity bigint, bad_price bigint")
 
 
 def stream_daily_revenue_watermarked(
@@ -206,23 +194,17 @@ def stream_daily_revenue_watermarked(
         (F.col("units") * F.col("unit_price")).alias("revenue"),
     )
 
-    def summarize(lines: DataFrame) -> DataFrame:
-        return lines.groupBy("order_month", "order_date").agg(
-            F.count(F.lit(1)).alias("positions"),
-            F.sum("units").alias("units_sold"),
-            F.round(F.sum("revenue"), 2).cast("decimal(38,2)").alias("revenue"),
-        )
-
-    result_table = join_path(output, "daily_revenue")
+    store = join_path(output, "daily_revenue")
     # Stored by month so a micro-batch rewrites a few month partitions, not one per day.
-    handler = _keyed_refresh(join_path(output, "lines"), result_table, "order_month", summarize)
+    sums = {"positions": F.count(F.lit(1)), "units_sold": F.sum("units"), "revenue": F.sum("revenue")}
+    handler = _totals_handler(store, "order_month", sums, ("order_date",))
     _run_to_end(
         spark,
         joined.writeStream.foreachBatch(handler),
         join_path(output, "_checkpoint"),
         state_partitions,
     )
-    return _stored(spark, result_table, "order_date date, positions bigint, units_sold bigint, revenue decimal(38,2)")
+    return stored_totals(spark, store, "order_date date, positions bigint, units_sold bigint, revenue decimal(38,2)")
 
 
 # DuckDB reference SQL over the raw tables.
