@@ -230,28 +230,44 @@ def test_longer_lines_may_have_more_edits(spark):
     assert {r["doc_id"] for r in lines.repeated_lines(documents(spark, every)).collect()} == late
 
 
+def own_spans(solver, text):
+    """Places of the pieces that the model's encoder puts into a text, after its leading blank."""
+    spans, at, rest = set(), 0, 0
+    for piece in solver.processor.encode(text, out_type=str):
+        if piece.startswith("<0x"):  # one of the bytes of a character
+            rest = rest or len(("▁" + text)[at].encode())
+            rest -= 1
+            if rest:
+                continue
+            piece = "?"
+        spans.add((at, at + len(piece)))
+        at += len(piece)
+    return spans
+
+
 def test_pieces_against_all_segmentations(spark, texts):
     model = pieces.read_model()
     solver = pieces.Segmenter(model, 4)
 
-    def every(text):
-        if not text:
+    def every(text, at, own):
+        """Scores of all segmentations from a place on: the model's own pieces cost nothing."""
+        if at == len(text):
             yield 0.0
-            return
-        single = False
-        for n in range(1, len(text) + 1):
-            if text[:n] in solver.pieces:
-                single |= n == 1
-                yield from (solver.pieces[text[:n]][0] + rest for rest in every(text[n:]))
-        if not single:
-            yield from (solver.unknown + rest for rest in every(text[1:]))
+        for end in range(at + 1, len(text) + 1):
+            piece = text[at:end]
+            if piece in solver.pieces or end == at + 1:
+                score = solver.pieces[piece][0] if piece in solver.pieces else solver.unknown
+                yield from ((0.0 if (at, end) in own else score) + rest for rest in every(text, end, own))
 
     rng = random.Random(4)
     for _ in range(60):
         text = "".join(rng.choice(["th", "e", "er", " ", "\n", "é", "門", "%", "☃", "in"]) for _ in range(rng.randint(1, 6)))
         best, ids, others, _ = solver.encode(text)
-        want = sorted(every("▁" + text.replace(" ", "▁")), reverse=True)[:4]
+        want = sorted(every("▁" + text.replace(" ", "▁"), 0, own_spans(solver, text)), reverse=True)[:4]
         assert [best, *(best - loss for loss, _ in others)] == pytest.approx(want) and solver.decode(ids) == text
+    for text in [*texts, "international shipping isn't free", "  two  blanks ", "\n\nnew\r\nlines\t"]:
+        assert np.frombuffer(solver.encode(text or "")[1], np.int32).tolist() == solver.processor.encode(text or "")
+    assert pieces.encode_pieces(documents(spark, []), model).count() == 0
     encoded = pieces.encode_pieces(documents(spark, texts), model)
     assert encoded.where("not round_trip").count() == 0
     back = {r["doc_id"]: r["text"] for r in pieces.decode_pieces(encoded, model).collect()}
