@@ -9,10 +9,10 @@ before joining, so several stock rows of one article can never multiply sales.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.numeric import quotient_at_most, quotient_below, ratio_half_up
+from storelens.functions.numeric import money, quotient_at_most, quotient_below, ratio_half_up
 from storelens.functions.ranking import global_order, with_row_number
 from storelens.functions.sqltext import exact_ratio_sql
 from storelens.operators.sales import SALES_LINES_SQL
@@ -190,6 +190,38 @@ def restock_priorities(variants_abc: DataFrame, num_partitions: int | None = Non
     )
 
 
+def restock_priorities_by_label(priorities: DataFrame, shop: Shop) -> DataFrame:
+    """``restock_priorities`` as one numbered list for each label name; labels with the same name share one."""
+    labels = shop.labels.select(F.col("id").alias("_label"), F.col("name").alias("label_name"))
+    named = shop.products.select(F.col("id").alias("product_id"), F.col("labelid").alias("_label")).join(labels, "_label", "left")
+    # A label's list is a part of the catalog, however many orders there are.
+    place = F.row_number().over(Window.partitionBy("label_name").orderBy("priority")).cast("long")
+    return priorities.join(named.drop("_label"), "product_id", "left").select(
+        "label_name", place.alias("label_priority"), *priorities.columns
+    )
+
+
+def unsold_stock(shop: Shop) -> DataFrame:
+    """Articles in stock without a sale in the last 90 days of the order table, with the value they tie up.
+
+    A sale is a position with a positive amount whose order exists.
+    """
+    orders = shop.orders.select(F.col("id").alias("orderid"), F.to_date("ordertimestamp").alias("order_date"))
+    # Repeated positions don't move the latest day, so they needn't be removed.
+    sold = shop.raw_positions.filter(F.col("amount") > 0).select("orderid", F.col("articleid").alias("article_id")).join(orders, "orderid")
+    latest = sold.groupBy("article_id").agg(F.max("order_date").alias("last_sold_date"))
+    last_day = orders.agg(F.max("order_date")).scalar()
+    stocked = article_stock(shop.stock).filter(F.col("units_in_stock") > 0).select("article_id", "units_in_stock")
+    articles = shop.articles.select(F.col("id").alias("article_id"), F.col("productid").alias("product_id"), "originalprice")
+    idle = stocked.join(articles, "article_id").join(latest, "article_id", "left").filter(
+        F.col("last_sold_date").isNull() | (F.col("last_sold_date") < F.date_sub(last_day, RECENT_DAYS - 1))
+    )
+    return idle.join(_product_names(shop), "product_id", "left").select(
+        "article_id", "product_id", "product_name", "category", F.col("units_in_stock").cast("long").alias("units_in_stock"), "last_sold_date",
+        money(F.col("units_in_stock") * F.col("originalprice")).alias("stock_value"),
+    )
+
+
 def inventory_kpis(abc: DataFrame, priorities: DataFrame) -> DataFrame:
     """Products sold, class-A products, priority variants and those in class A."""
     products = abc.agg(
@@ -303,3 +335,19 @@ SELECT (SELECT COUNT(DISTINCT product_id) FROM a)::BIGINT AS products_sold,
        (SELECT COUNT(*) FROM r)::BIGINT AS priority_variants,
        (SELECT COUNT(*) FROM r WHERE abc_class = 'A')::BIGINT AS priority_variants_class_a
 """
+
+RESTOCK_PRIORITIES_BY_LABEL_SQL = f"""
+WITH r AS ({RESTOCK_PRIORITIES_SQL})
+SELECT l.name AS label_name, row_number() OVER (PARTITION BY l.name ORDER BY r.priority)::BIGINT AS label_priority, r.*
+FROM r LEFT JOIN products p ON p.id = r.product_id LEFT JOIN brand_labels l ON l.id = p.labelid
+"""
+
+UNSOLD_STOCK_SQL = """
+WITH o AS (SELECT id, CAST(ordertimestamp AS DATE) AS day FROM shop_order),
+s AS (SELECT p.articleid, max(o.day) AS last_sold_date FROM order_positions p JOIN o ON o.id = p.orderid WHERE p.amount > 0 GROUP BY 1),
+k AS (SELECT articleid, SUM("count") AS units FROM stock GROUP BY 1)
+SELECT a.id AS article_id, a.productid AS product_id, p.name AS product_name, p.category, k.units::BIGINT AS units_in_stock,
+       s.last_sold_date, (k.units * a.originalprice)::DECIMAL(38,2) AS stock_value
+FROM articles a JOIN k ON k.articleid = a.id LEFT JOIN s ON s.articleid = a.id LEFT JOIN products p ON p.id = a.productid
+WHERE k.units > 0 AND (s.last_sold_date IS NULL OR s.last_sold_date < (SELECT max(day) FROM o) - 89)
+"""

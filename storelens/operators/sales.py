@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.numeric import MONEY_TOTAL, mean_money, money, money_or_zero
-from storelens.functions.sqltext import exact_mean_money_sql
+from storelens.functions.numeric import MONEY_TOTAL, mean_money, money, money_or_zero, ratio_half_up
+from storelens.functions.sqltext import exact_mean_money_sql, exact_ratio_sql
 from storelens.plans.filters import DEFAULT, SalesFilter
 from storelens.sources.shop import Shop
 
@@ -175,6 +175,26 @@ def discount_mix(lines: DataFrame, shop: Shop) -> DataFrame:
     )
 
 
+def return_rate_by_product(lines: DataFrame) -> DataFrame:
+    """Units sold and returned (negative units) per product and order month, and their ratio in percent."""
+    units = F.col("units")
+    total = lambda kept: F.coalesce(F.sum(F.when(kept, F.abs(units))), F.lit(0)).cast("long")
+    return lines.groupBy("product_id", "order_month", "product_name").agg(
+        total(units > 0).alias("sold_units"), total(units < 0).alias("returned_units")
+    ).select("product_id", "order_month", "product_name", "sold_units", "returned_units",
+             ratio_half_up(F.col("returned_units"), F.col("sold_units"), 2, 100).alias("return_rate_pct"))
+
+
+def markdown_depth(lines: DataFrame, shop: Shop) -> DataFrame:
+    """Revenue lost to prices below the original one, per order month and category; returns subtract."""
+    list_prices = shop.articles.select(F.col("id").alias("article_id"), "originalprice")
+    full, paid = F.col("originalprice"), F.col("unit_price")
+    total = lambda price: money_or_zero(F.sum(F.when(paid < full, F.col("units") * price)))
+    return lines.join(list_prices, "article_id").groupBy("order_month", "category").agg(
+        total(full).alias("full_price_value"), total(full - paid).alias("markdown_loss")
+    ).select("*", ratio_half_up(F.col("markdown_loss"), F.col("full_price_value"), 2, 100).alias("markdown_depth_pct"))
+
+
 def dataset_bounds(shop: Shop) -> DataFrame:
     """First and last order day over all orders, with or without positions."""
     return shop.orders.agg(
@@ -337,3 +357,24 @@ SELECT p.orderid AS order_id, p.id AS position_id, p.articleid AS article_id, p.
        p.price AS unit_price, p.amount * p.price AS line_revenue
 FROM p JOIN chosen c ON p.orderid = c.id
 """
+
+RETURN_RATE_BY_PRODUCT_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+t AS (
+  SELECT product_id, order_month, any_value(product_name) AS product_name,
+         COALESCE(SUM(units) FILTER (WHERE units > 0), 0)::BIGINT AS sold_units,
+         COALESCE(-SUM(units) FILTER (WHERE units < 0), 0)::BIGINT AS returned_units
+  FROM lines GROUP BY 1, 2)
+SELECT *, {exact_ratio_sql("returned_units", "sold_units", 2, 100)} AS return_rate_pct FROM t
+"""
+
+MARKDOWN_DEPTH_SQL = f"""
+WITH lines AS ({SALES_LINES_SQL}),
+t AS (
+  SELECT l.order_month, l.category,
+         COALESCE(SUM(l.units * a.originalprice) FILTER (WHERE l.unit_price < a.originalprice), 0)::DECIMAL(38,2) AS full_price_value,
+         COALESCE(SUM(l.units * (a.originalprice - l.unit_price)) FILTER (WHERE l.unit_price < a.originalprice), 0)::DECIMAL(38,2)
+           AS markdown_loss
+  FROM lines l JOIN articles a ON a.id = l.article_id GROUP BY 1, 2)
+SELECT *, {exact_ratio_sql("markdown_loss", "full_price_value", 2, 100)} AS markdown_depth_pct FROM t
+"""

@@ -145,6 +145,17 @@ def discount_mix_report(spark: SparkSession, source: str) -> DataFrame:
     return sales.discount_mix(lines, shop)
 
 
+def return_rate_by_product_report(spark: SparkSession, source: str) -> DataFrame:
+    """Returned over sold units per product and month."""
+    return sales.return_rate_by_product(_lines(spark, source)[1])
+
+
+def markdown_depth_report(spark: SparkSession, source: str) -> DataFrame:
+    """Revenue lost to markdowns per month and category."""
+    shop, lines = _lines(spark, source)
+    return sales.markdown_depth(lines, shop)
+
+
 def order_detail_report(spark: SparkSession, source: str) -> DataFrame:
     """Positions of the smallest order id that has positions, for hand reconciliation."""
     return sales.order_detail(load_shop(spark, source))
@@ -383,6 +394,21 @@ def restock_priorities_report(spark: SparkSession, source: str) -> DataFrame:
     return inventory.restock_priorities(_variant_stock_abc(spark, source))
 
 
+def restock_priorities_by_label_job(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """The restock list as one list for each brand label's buyer, written in a folder for each label."""
+    priorities = inventory.restock_priorities(_variant_stock_abc(spark, source))
+    lists = inventory.restock_priorities_by_label(priorities, load_shop(spark, source))
+    table = join_path(_out(spark, output, "restock"), "restock_by_label")
+    replace_table(lists, table, ["label_name"])
+    # With its schema, as names like 007 would be read as numbers.
+    return spark.read.schema(lists.schema).parquet(table).select(*lists.columns)
+
+
+def unsold_stock_report(spark: SparkSession, source: str) -> DataFrame:
+    """Articles in stock that haven't sold for 90 days, and their value."""
+    return inventory.unsold_stock(load_shop(spark, source))
+
+
 def inventory_kpis_report(spark: SparkSession, source: str) -> DataFrame:
     """Products sold, class-A products and priority variants."""
     shop, daily = _daily(spark, source)
