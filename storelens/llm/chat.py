@@ -61,15 +61,24 @@ def format_chats(
 ) -> DataFrame:
     """Render every maximal conversation: ``conv_id, n_turns, n_logs, text``.
 
-    ``start`` and ``end`` surround each turn; ``{role}`` stands for its role.  Marks inside a
-    turn's own text are broken up with a blank, so that no text can pose as another turn.  A null
-    ``conv_id`` is a conversation like any other.  No rows give no conversations.
+    ``start`` and ``end`` surround each turn; ``{role}`` stands for its role.  Where a turn's own role
+    or text holds what comes before a role, or the end mark, it is broken up with a blank, so that no
+    text can pose as another turn.  So both marks need two characters or more.  A null ``conv_id`` is a
+    conversation like any other.  No rows give no conversations.
     """
     prefixes = materialize(turn_prefixes(conversations))
     kept = maximal_conversations(prefixes).withColumnRenamed("conv_id", "_kept")
     before, _, after = start.partition("{role}")
-    body = F.replace(F.col("text"), F.lit("<|"), F.lit("< |"))
-    turn = F.concat(F.lit(before), F.col("role"), F.lit(after), body, F.lit("\n"), F.lit(end))
+    marks = [mark.strip() for mark in (before, end)]
+    if min(map(len, marks)) < 2:
+        raise ValueError("start needs two characters before {role}, and end two as well")
+
+    def harmless(text: Column) -> Column:
+        for mark in marks:
+            text = F.replace(text, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}"))
+        return text
+
+    turn = F.concat(F.lit(before), harmless(F.col("role")), F.lit(after), harmless(F.col("text")), F.lit("\n"), F.lit(end))
     turns = prefixes.join(kept, F.col("conv_id").eqNullSafe(F.col("_kept")))
     rendered = turns.groupBy("conv_id", "n_turns", "n_logs").agg(
         F.sort_array(F.collect_list(F.struct("_at", turn.alias("turn")))).alias("_turns")
