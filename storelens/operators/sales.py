@@ -39,8 +39,11 @@ def catalog(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
     return articles.join(products, "product_id").join(labels, "label_id").drop("label_id")
 
 
-def sales_lines(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
-    """One row per kept order position with its order, product and label attributes."""
+def sales_lines(shop: Shop, flt: SalesFilter = DEFAULT, load_time: bool = False) -> DataFrame:
+    """One row per kept order position with its order, product and label attributes.
+
+    With ``load_time`` also ``known_at``: when both the position and its order had been loaded.
+    """
     chosen = catalog(shop, flt)
     positions = shop.raw_positions.select(
         F.col("id").alias("position_id"),
@@ -48,6 +51,7 @@ def sales_lines(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
         F.col("articleid").alias("article_id"),
         F.col("amount").alias("units"),
         F.col("price").alias("unit_price"),
+        *[F.col("created").alias("position_created")] * load_time,
     )
     # Only positions of chosen articles are shuffled to drop repeated deliveries.
     positions = shop.once(positions.join(chosen.select("article_id"), "article_id", "left_semi"), "position_id")
@@ -55,6 +59,7 @@ def sales_lines(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
         F.col("id").alias("order_id"),
         F.col("customer").alias("customer_id"),
         F.to_date("ordertimestamp").alias("order_date"),
+        *[F.col("created").alias("order_created")] * load_time,
     )
     lines = positions.join(chosen, "article_id").join(orders, "order_id")
     return lines.select(
@@ -72,6 +77,7 @@ def sales_lines(shop: Shop, flt: SalesFilter = DEFAULT) -> DataFrame:
         "units",
         "unit_price",
         (F.col("units") * F.col("unit_price")).alias("revenue"),
+        *[F.greatest("position_created", "order_created").alias("known_at")] * load_time,
     )
 
 

@@ -17,7 +17,7 @@ from storelens.functions.ranking import ROW, TOTAL, global_order
 from storelens.operators.rfm import SEGMENTS
 from storelens.operators.scalars import one_row
 from storelens.operators.variants import variant_attributes
-from storelens.functions.numeric import money
+from storelens.functions.numeric import money, money_or_zero
 from storelens.operators.basket import BASKET_PAIRS_SQL, BASKET_SIZES_SQL
 from storelens.operators.cohort import COHORT_RETENTION_SQL
 from storelens.operators.inventory import ABC_PRODUCTS_SQL
@@ -42,6 +42,40 @@ def baseline_totals(shop: Shop) -> DataFrame:
     )
 
 
+def baseline_gap(shop: Shop) -> DataFrame:
+    """Sales that the dashboard leaves out, by the first reason that applies.
+
+    These are what ``baseline_totals`` has beyond the unfiltered overview.  Positions without an order
+    are in neither.
+    """
+    products = shop.products.select(F.col("id").alias("productid"), "labelid", "category", "gender", F.lit(True).alias("_product"))
+    labels = shop.labels.select(F.col("id").alias("labelid"), F.lit(True).alias("_label"))
+    reason = (
+        F.when(F.col("_product").isNull(), "unknown_product")
+        .when(F.col("_label").isNull(), "unknown_label")
+        .when(F.col("category").isNull(), "no_category")
+        .when(F.col("gender").isNull(), "no_audience")
+        .otherwise("")
+    )
+    articles = shop.articles.select(F.col("id").alias("articleid"), "productid").join(products, "productid", "left").join(
+        labels, "labelid", "left"
+    ).select("articleid", reason.alias("reason"))
+    # Most positions are shown, and go before anything is shuffled.
+    left_out = shop.raw_positions.select("id", "orderid", "articleid", "amount", "price").join(articles, "articleid", "left").select(
+        "id", "orderid", "amount", "price", F.coalesce("reason", F.lit("unknown_article")).alias("reason")
+    ).filter("reason <> ''")
+    orders = shop.orders.select(F.col("id").alias("orderid"))
+    per_order = shop.once(left_out).join(orders, "orderid").groupBy("reason", "orderid").agg(
+        F.count(F.lit(1)).alias("positions"), F.sum("amount").alias("units"), F.sum(F.col("amount") * F.col("price")).alias("revenue")
+    )
+    return per_order.groupBy("reason").agg(
+        F.sum("positions").alias("positions"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("units_sold"),
+        money_or_zero(F.sum("revenue")).alias("revenue"),
+    )
+
+
 def join_rowcount_check(shop: Shop) -> DataFrame:
     """Position rows before and after joining articles and products."""
     positions = shop.positions.select("articleid")
@@ -224,6 +258,20 @@ SELECT COUNT(DISTINCT p.orderid)::BIGINT AS orders, COUNT(DISTINCT o.customer)::
 FROM p JOIN shop_order o ON o.id = p.orderid
 """
 
+BASELINE_GAP_SQL = """
+WITH p AS (
+  SELECT p.orderid, p.amount, p.price,
+         CASE WHEN a.id IS NULL THEN 'unknown_article' WHEN pr.id IS NULL THEN 'unknown_product'
+              WHEN l.id IS NULL THEN 'unknown_label' WHEN pr.category IS NULL THEN 'no_category'
+              WHEN pr.gender IS NULL THEN 'no_audience' END AS reason
+  FROM (SELECT DISTINCT * FROM order_positions) p JOIN shop_order o ON o.id = p.orderid
+  LEFT JOIN articles a ON a.id = p.articleid LEFT JOIN products pr ON pr.id = a.productid
+  LEFT JOIN brand_labels l ON l.id = pr.labelid)
+SELECT reason, COUNT(*)::BIGINT AS positions, COUNT(DISTINCT orderid)::BIGINT AS orders,
+       COALESCE(SUM(amount), 0)::BIGINT AS units_sold, COALESCE(SUM(amount * price), 0)::DECIMAL(38,2) AS revenue
+FROM p WHERE reason IS NOT NULL GROUP BY reason
+"""
+
 JOIN_ROWCOUNT_CHECK_SQL = """
 WITH p AS (SELECT DISTINCT * FROM order_positions),
 b AS (SELECT COUNT(*) AS n FROM p),

@@ -10,11 +10,14 @@ appended to.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import (
-    accounts, basket, cohort, cube, forecast, inventory, lateness, offers, quality, rfm, sales, validation, variants,
+    accounts, basket, cohort, cube, forecast, inventory, lateness, migration, offers, pseudonyms, quality, repurchase, rfm, sales,
+    validation, variants,
 )
 from storelens.operators.scalars import one_row
 from storelens.plans.filters import DEFAULT, SalesFilter
@@ -298,6 +301,28 @@ def cross_sell_offers_report(spark: SparkSession, source: str) -> DataFrame:
     return offers.cross_sell_offers(lines, basket.product_pairs(lines), shop.products, rfm.rfm_customers(lines))
 
 
+def segment_migration_report(spark: SparkSession, source: str) -> DataFrame:
+    """Customers who move from one RFM segment to another, by month."""
+    return migration.segment_migration(stored_lines(load_shop(spark, source), _out(spark, None, "migration")))
+
+
+def repurchase_forecast_report(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's chance to order within the next 90 days, and the same forecast tried on the latest 90."""
+    return repurchase.repurchase_forecast(_lines(spark, source)[1])
+
+
+def pseudonymised_shop_copy(spark: SparkSession, source: str, output: str | None = None, secret: str | None = None) -> DataFrame:
+    """Write all ten tables without personal data, for use as demo data; returns the new shoppers.
+
+    Every report gives the same figures on the copy.  The same ``secret`` gives the same copy again.
+    Without one, the copy gets a secret that nobody knows.
+    """
+    out = _out(spark, output, "pseudonymised")
+    shop, secret = load_shop(spark, source), secrets.token_hex(32) if secret is None else secret
+    written = {name: replace_table(pseudonyms.pseudonymised(shop.table(name), name, secret), join_path(out, name)) for name in schemas.TABLES}
+    return written["shoppers"]
+
+
 # Basket -----------------------------------------------------------------------------
 
 def basket_page(
@@ -519,6 +544,11 @@ def late_load_monitor_report(spark: SparkSession, source: str) -> DataFrame:
     return lateness.late_load_monitor(load_shop(spark, source))
 
 
+def sales_revisions_report(spark: SparkSession, source: str) -> DataFrame:
+    """How each month's sales grew as late orders and positions were loaded."""
+    return lateness.sales_revisions(sales.sales_lines(load_shop(spark, source), load_time=True))
+
+
 # Validation -------------------------------------------------------------------------
 
 def baseline_totals_report(spark: SparkSession, source: str) -> DataFrame:
@@ -526,6 +556,11 @@ def baseline_totals_report(spark: SparkSession, source: str) -> DataFrame:
     return validation.baseline_totals(load_shop(spark, source))
 
 
+def baseline_gap_report(spark: SparkSession, source: str) -> DataFrame:
+    """Sales that no dashboard page shows, by reason."""
+    return validation.baseline_gap(load_shop(spark, source))
+
+
 def join_rowcount_check_report(spark: SparkSession, source: str) -> DataFrame:
     """Position rows before and after the article and product joins."""
     return validation.join_rowcount_check(load_shop(spark, source))
