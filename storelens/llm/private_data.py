@@ -1,11 +1,12 @@
 """Personal data in texts by weak supervision.
 
 Fixed rules find e-mail addresses, IP addresses, card numbers and phone numbers that are written
-as usual.  To find others, wider patterns propose spans, and three labelers vote on each: the
-fixed rules, lists of known beginnings and endings, and cue words in front.  No labeler is always
-right, so expectation-maximisation estimates how reliable each one is from how they agree, which
-gives every combination of votes a probability.  A logistic classifier learns these probabilities
-from the form of the spans and decides which of the proposed spans are added.
+as usual.  To find others, such as numbers that run into the next one, wider patterns propose spans.
+Three labelers vote on each span: the fixed rules, lists of known beginnings and endings, and cue words
+in front.  No labeler is always right, so expectation-maximisation estimates how reliable each one is
+from how they agree, which gives every combination of votes a probability.  A logistic classifier learns
+these probabilities from the form of the spans and the word in front, without the votes.  So it also
+knows words that no list holds, and it decides which of the proposed spans are added.
 
 Votes and forms are small codes.  Spark counts them, and both models are fitted on the counts, so
 their work doesn't grow with the corpus.
@@ -14,6 +15,7 @@ their work doesn't grow with the corpus.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +37,12 @@ _PLUS = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _SPELLED = re.compile(r"\b[A-Za-z0-9._-]{1,64}\x20?[\[(]at[\])]\x20?[A-Za-z0-9-]{1,63}(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]{1,63}){1,4}", re.I)
 _NATIONAL = re.compile(r"(?<![0-9+)-])(?:\([0-9]{2,5}\)\x20?|[0-9]{2,5}[\x20./-])[0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9])")
 
+_BLOCK = re.compile(r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}([\x20-])[0-9]{4}\1[0-9]{4}\1[0-9]{4})(?![0-9])")
+_AREA = re.compile(r"\+[0-9]{1,3}\x20?\([0-9]{1,5}\)\x20?[0-9]{2,8}(?:-[0-9]{2,8})*(?![0-9])")
+_LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = 63  # groups that words in front of spans fall into
+_FORMS = 128 * (_WORDS + 1)
+
 #: Cue words that speak for or against each kind when they stand within 24 characters before a span.
 _FOR = (r"e-?mail|contact|write|address", r"\bip\b|host|server", r"card|visa|credit|payment", r"phone|tel\b|call|fax|mobile")
 _AGAINST = (r"example of", r"version|section|chapter", r"order|invoice|isbn|serial", r"order|invoice|isbn|serial|date")
@@ -80,16 +88,22 @@ def ruled_spans(text: str) -> Iterator[tuple[int, int, int, bool]]:
 
 
 def proposed_spans(text: str) -> Iterator[tuple[int, int, int]]:
-    """Spans in less usual forms: spelled-out addresses and phone numbers without country code."""
+    """Spans in less usual forms: spelled-out addresses, phone numbers without country code, and numbers
+    that another one follows, so that the rules see one long number."""
     if "(at)" in text.lower() or "[at]" in text.lower():
         for m in _SPELLED.finditer(text):
             yield _EMAIL, *m.span()
-    for m in _NATIONAL.finditer(text):
-        if 9 <= _count(m[0]) <= 15:
-            yield _PHONE, *m.span()
+    for m in _BLOCK.finditer(text):
+        if luhn(re.sub(r"[\x20-]", "", m[0])):
+            yield _CARD, *m.span()
+    last = 0
+    for pattern in (_AREA, _NATIONAL):
+        for m in pattern.finditer(text, last):
+            if 9 <= _count(m[0]) <= 15:
+                yield _PHONE, *m.span()
 
 
-def _votes(text: str, kind: int, start: int, end: int, passed: bool) -> int:
+def _votes(text: str, kind: int, start: int, end: int, rule: int) -> int:
     """The votes of rules, lists and context as one number."""
     span = text[start:end]
     if kind == _EMAIL:
@@ -103,14 +117,20 @@ def _votes(text: str, kind: int, start: int, end: int, passed: bool) -> int:
     before = text[max(0, start - 24) : start]
     speaks, denies = (cue.search(before) for cue in _CUES[kind])
     context = _NO if denies else _YES if speaks else _SILENT
-    return (_YES if passed else _NO) + 3 * known + 9 * context
+    return rule + 3 * known + 9 * context
+
 
+def _form(text: str, kind: int, start: int, end: int, sound: bool) -> int:
+    """Form of a span and the word in front as one number.
 
-def _form(text: str, kind: int, start: int, end: int) -> int:
-    """Form of a span as one number: digits in four steps, separators, and free-standing or not."""
+    The form is its digits in four steps, whether it has separators, stands free and is ``sound``: with a
+    fitting check digit and length, and a country code.  Words fall into groups by their hash.
+    """
     digits, span = _count(text[start:end]), text[start:end]
     free = not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
-    return min(digits // 5, 3) + 4 * (not span.isalnum()) + 8 * free + 16 * kind
+    words = _LETTERS.findall(text[max(0, start - 24) : start])
+    word = 1 + zlib.crc32(words[-1].lower().encode("utf-8", "replace")) % _WORDS if words else 0
+    return min(digits // 5, 3) + 4 * (not span.isalnum()) + 8 * free + 16 * kind + 64 * sound + 128 * word
 
 
 def candidates(docs: DataFrame) -> DataFrame:
@@ -124,8 +144,14 @@ def candidates(docs: DataFrame) -> DataFrame:
                 text = value.as_py() or ""
                 own = list(ruled_spans(text))
                 ruled = sorted((s, e) for k, s, e, passed in own if passed)
-                own += [(k, s, e, False) for k, s, e in proposed_spans(text) if not any(s < b and a < e for a, b in ruled)] if own or re.search("[0-9]|(?i:[(\\[]at)", text) else []
-                found += [(*x, _votes(text, *x), _form(text, *x[:3])) for x in own]
+                found += [(*x, _votes(text, *x[:3], _YES if x[3] else _NO), _form(text, *x)) for x in own]
+                taken = [(kind, s, e) for kind, s, e, _ in own]
+                if own or re.search("[0-9]|(?i:[(\\[]at)", text):
+                    for x in proposed_spans(text):
+                        if x not in taken and not any(x[1] < e and s < x[2] for s, e in ruled):
+                            ruled.append(x[1:])  # of proposals that overlap, the first counts
+                            found.append((*x, False, _votes(text, *x, _SILENT), _form(text, *x, x[0] != _PHONE or text[x[1]] == "+")))
+                            own.append(x)
                 ends.append(len(found))
             columns = [pa.array([x[i] for x in found], pa.bool_() if name == "passed" else pa.int32()) for i, name in enumerate(fields)]
             spans = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields))
@@ -140,40 +166,49 @@ def reliabilities(kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, roun
     """Probability that spans with these votes are personal data, by expectation-maximisation.
 
     Each labeler has, for each truth, a chance of every vote; labelers are taken to err
-    independently.  The first guess is the share of votes in favour.
+    independently, and silence says nothing.  The belief that a labeler is right nine times in ten counts
+    as much as its votes do, as few spans have votes that contradict each other.
     """
     cast = np.stack([votes // 3**i % 3 for i in range(3)], axis=1)
-    likely = ((cast == _YES).sum(axis=1) + 0.5) / ((cast != _SILENT).sum(axis=1) + 1.0)
+    likely = ((cast == _YES).sum(axis=1) + 0.05) / ((cast != _SILENT).sum(axis=1) + 0.1)
     for _ in range(rounds):
         chance = np.zeros((2, len(counts)))
-        for truth, weight in ((0, counts * (1 - likely)), (1, counts * likely)):
+        for truth, weight, belief in ((0, counts * (1 - likely), (0.9, 0.1)), (1, counts * likely, (0.1, 0.9))):
             for kind in np.unique(kinds):
                 own = kinds == kind
                 total = weight[own].sum()
                 chance[truth, own] = np.log((total + 1.0) / (counts[own].sum() + 2.0))
                 for i in range(3):
-                    seen = np.bincount(cast[own, i], weights=weight[own], minlength=3)
-                    chance[truth, own] += np.log((seen + 0.5) / (total + 1.5))[cast[own, i]]
+                    seen = np.bincount(cast[own, i], weights=weight[own], minlength=3)[[_NO, _YES]]
+                    chance[truth, own] += np.append(np.log((seen / (seen.sum() + 1e-9) + belief) / 2), 0.0)[cast[own, i]]
         likely = 1 / (1 + np.exp(np.clip(chance[0] - chance[1], -50, 50)))
     return likely
 
 
-def _features(votes: np.ndarray, forms: np.ndarray) -> np.ndarray:
-    """One column for each vote, step of digits, kind and mark of a span's form."""
-    one_hot = [votes // 3**i % 3 == v for i in range(3) for v in range(3)]
-    one_hot += [forms % 4 == v for v in range(4)] + [forms // 16 == k for k in range(4)] + [forms // 4 % 2 == 1, forms // 8 % 2 == 1]
-    return np.stack([np.ones(len(forms)), *one_hot], axis=1).astype(float)
+def _features(forms: np.ndarray) -> np.ndarray:
+    """One column for each step of digits, kind and mark of a span's form, and for each word of each kind."""
+    kinds, words = forms // 16 % 4, forms // 128
+    columns = [forms % 4 == v for v in range(4)] + [forms // bit % 2 == 1 for bit in (4, 8, 64)]
+    for kind in range(4):
+        columns += [kinds == kind, *((kinds == kind) & (words == word) for word in range(1, _WORDS + 1))]
+    return np.stack([np.ones(len(forms), dtype=bool), *columns], axis=1).astype(float)
 
 
-def fit_classifier(votes: np.ndarray, forms: np.ndarray, likely: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def fit_classifier(forms: np.ndarray, likely: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Weights of a ridge-regularised logistic regression on soft labels, by Newton's method."""
-    x = _features(votes, forms)
+    forms, own = np.unique(forms, return_inverse=True)
+    likely = np.bincount(own, weights=likely * counts)
+    counts = np.bincount(own, weights=counts)
+    x = _features(forms)
     weights = np.zeros(x.shape[1])
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (counts * (likely - p)) - weights
+        slope = x.T @ (likely - counts * p) - weights
         bend = (x.T * (counts * p * (1 - p))) @ x + np.eye(len(weights))
-        weights += np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
     return weights
 
 
@@ -181,20 +216,20 @@ def find_private_data(docs: DataFrame, least: float = 0.9) -> DataFrame:
     """``doc_id, spans``: an array of ``kind, start, end, ruled`` ordered by kind and start.
 
     Places count characters from 0, and ``end`` is exclusive.  Spans that pass the fixed rules are
-    always there (``ruled``); others if the classifier gives them ``least`` or more.  Null texts
+    always there (``ruled``), and those that fail a rule's test never; proposed ones are there if the
+    classifier gives them ``least`` or more.  Null texts
     have no spans; repeated rows give equal results.
     """
     found = materialize(candidates(docs))
-    counted = found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.form").count().collect()
-    sure: set[tuple[int, int]] = set()
-    if counted:
-        kinds, votes, forms, counts = (np.array([row[i] for row in counted]) for i in range(4))
-        weights = fit_classifier(votes, forms, reliabilities(kinds, votes, counts), counts)
-        score = 1 / (1 + np.exp(-np.clip(_features(votes, forms) @ weights, -30, 30)))
-        sure = {(int(v), int(f)) for v, f, s in zip(votes, forms, score) if s >= least}
-    code = lambda v, f: v * 64 + f
-    added = F.array(*[F.lit(code(v, f)) for v, f in sorted(sure)]) if sure else F.array().cast("array<int>")
-    kept = F.filter("spans", lambda s: s["passed"] | F.array_contains(added, code(s["votes"], s["form"])))
+    # There is a fixed number of forms and votes, whatever the size of the corpus.
+    counted = found.select(F.explode("spans").alias("s")).groupBy("s.kind", "s.votes", "s.form").count().toArrow()
+    sure = np.zeros(_FORMS, dtype=bool)
+    if len(counted):
+        kinds, votes, forms, counts = (column.to_numpy() for column in counted.columns)
+        weights = fit_classifier(forms, reliabilities(kinds, votes, counts), counts)
+        sure = _features(np.arange(_FORMS)) @ weights >= np.log(least / (1 - least))
+    marks = F.lit("".join("01"[int(mark)] for mark in sure))
+    kept = F.filter("spans", lambda s: s["passed"] | (s["votes"] % 3 != _NO) & (F.substring(marks, s["form"] + 1, F.lit(1)) == "1"))
     plain = F.transform(kept, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["passed"].alias("ruled")))
     return found.select("doc_id", F.array_sort(plain).alias("spans"))
 

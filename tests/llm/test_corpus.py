@@ -94,6 +94,28 @@ def test_private_data_keeps_ruled_spans_and_adds_others(spark):
     assert private_data.find_private_data(documents(spark, [])).count() == 0
 
 
+def found_private_data(spark, texts, **options):
+    got = {r["doc_id"]: r["spans"] for r in private_data.find_private_data(documents(spark, texts), **options).collect()}
+    return [[text[s["start"] : s["end"]] for s in got[3 * i]] for i, text in enumerate(texts)]
+
+
+# The numbers in the next two tests are made up.
+USUAL = [f"ring +49 30 1234 5{i:02} soon, pay with 4111 1111 1111 1111" for i in range(40)]
+
+
+def test_classifier_learns_words_that_no_list_holds(spark):
+    denied = [f"invoice 731 1234 5{i:03} of today" for i in range(40)]
+    called = [f"call 731 1234 6{i:03} soon" for i in range(40)]
+    found = found_private_data(spark, ["ring 731 1234 5678 soon", "invoice 731 1234 5678", *USUAL, *denied, *called], least=0.75)
+    assert found[:2] == [["731 1234 5678"], []] and all(len(spans) == 2 for spans in found[2:42])
+    assert not any(found[42:82]) and all(found[82:])
+
+
+def test_numbers_that_run_into_others(spark):
+    found = found_private_data(spark, ["+1 (826) 555-4081 190.137.223.204", "9999999999999999 4111111111111111", *USUAL])
+    assert found[:2] == [["190.137.223.204", "+1 (826) 555-4081"], ["4111111111111111"]]
+
+
 def test_spelled_out_addresses_in_capitals_are_proposed(spark):
     # The addresses are made up for the test.
     docs = documents(spark, ["jo (AT) site (DOT) org", "jo [At] site [dot] org"])
