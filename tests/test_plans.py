@@ -2,7 +2,7 @@
 
 import re
 
-from storelens.operators import inventory, quality, rfm, sales
+from storelens.operators import cube, inventory, quality, rfm, sales
 from storelens.plans.filters import SalesFilter
 from storelens.plans.storage import materialize
 from storelens.sources.shop import load_shop
@@ -65,3 +65,10 @@ def test_stock_and_product_tables_aggregate_by_hash_and_read_positions_once(spar
     assert not any("order_positions.parquet" in plan for plan in plans)
     for plan in (*stored, *plans, physical(sales.top_products(sales.sales_lines(shop)))):
         assert "SortAggregate" not in plan
+
+
+def test_cube_spreads_lines_over_more_tasks_as_they_grow(spark, small_dir, monkeypatch):
+    lines = sales.sales_lines(load_shop(spark, small_dir))
+    monkeypatch.setattr(cube, "_TASK_LINES", lines.count() // 12)
+    tasks = re.search(r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical(cube.filter_cube(lines)))
+    assert tasks and int(tasks[1]) >= 12
