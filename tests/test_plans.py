@@ -2,7 +2,7 @@
 
 import re
 
-from storelens.operators import cube, inventory, quality, rfm, sales
+from storelens.operators import cube, inventory, offers, quality, rfm, sales
 from storelens.plans.filters import SalesFilter
 from storelens.plans.storage import materialize
 from storelens.sources.shop import load_shop
@@ -72,3 +72,13 @@ def test_cube_spreads_lines_over_more_tasks_as_they_grow(spark, small_dir, monke
     monkeypatch.setattr(cube, "_TASK_LINES", lines.count() // 12)
     tasks = re.search(r"hashpartitioning\(order_id#\w+, (\d+)\), REPARTITION_BY_NUM", physical(cube.filter_cube(lines)))
     assert tasks and int(tasks[1]) >= 12
+
+
+def test_offers_combine_by_hash_and_spread_busy_customers(spark):
+    lines = spark.createDataFrame([(1, 1)], "customer_id long, product_id long")
+    pairs = spark.createDataFrame([(1, 2, 1.5)], "product_a long, product_b long, lift double")
+    products = spark.createDataFrame([(1, True), (2, True)], "id long, currentlyactive boolean")
+    scores = spark.createDataFrame([(1, "new")], "customer_id long, segment string")
+    plan = physical(offers.cross_sell_offers(lines, pairs, products, scores))
+    assert "SortAggregate" not in plan
+    assert re.search(r"hashpartitioning\(customer_id#\w+, because_product_id#\w+, \d+\), REPARTITION_BY_COL", plan)
