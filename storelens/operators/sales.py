@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from storelens.functions.numeric import MONEY_TOTAL, mean_money, money, money_or_zero, ratio_half_up
 from storelens.functions.sqltext import exact_mean_money_sql, exact_ratio_sql
 from storelens.plans.filters import DEFAULT, SalesFilter
+from storelens.plans.storage import spread
 from storelens.sources.shop import Shop
 
+_TASK_LINES = 200_000
 ONE_TIME = "One-time in selected slice"
 REPEAT = "Repeat in selected slice"
 
@@ -134,8 +136,13 @@ def monthly_category_sales(lines: DataFrame) -> DataFrame:
 def top_products(lines: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue (nulls first), ties by product id."""
     # Name and category follow from the id; as keys they keep the aggregate hash-based.
-    per_product = lines.groupBy("product_id", "product_name", "category").agg(
-        F.count_distinct("order_id").alias("orders"),
+    product = ["product_id", "product_name", "category"]
+    # All lines of an order are in one task, so its products are counted there and not shuffled one by one.
+    per_order = spread(lines.select("order_id", *product, "units", "revenue"), _TASK_LINES, "order_id").groupBy("order_id", *product).agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    per_product = per_order.groupBy(*product).agg(
+        F.count("order_id").alias("orders"),
         F.sum("units").alias("units_sold"),
         money(F.sum("revenue")).alias("revenue"),
     )

@@ -82,3 +82,9 @@ def test_offers_combine_by_hash_and_spread_busy_customers(spark):
     plan = physical(offers.cross_sell_offers(lines, pairs, products, scores))
     assert "SortAggregate" not in plan
     assert re.search(r"hashpartitioning\(customer_id#\w+, because_product_id#\w+, \d+\), REPARTITION_BY_COL", plan)
+
+
+def test_top_products_shuffle_totals_and_not_single_orders(spark, small_dir):
+    plan = physical(sales.top_products(sales.sales_lines(load_shop(spark, small_dir))))
+    assert re.search(r"hashpartitioning\(order_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"hashpartitioning\(product_id[^)]*order_id", plan)
