@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from storelens.llm import chat, embeddings, fingerprints, lines, mixing, pieces, private_data, quality, shingles, substrings
+from storelens.llm import chat, embeddings, fingerprints, lines, mixing, pieces, private_data, quality, shingles, small_world, substrings
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The extra columns clash with names that the operators use themselves.
@@ -324,6 +324,16 @@ def test_similar_vectors(spark):
     assert embeddings.similar_vectors(vectors.limit(0)).count() == 0
 
 
+def test_pairs_of_a_large_group_come_in_parts(monkeypatch):
+    monkeypatch.setattr(small_world, "_PAIRS", 4096)
+    rng = np.random.default_rng(3)
+    rows = rng.normal(size=(1, 16)) + rng.normal(size=(300, 16)) * 0.01
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    parts = list(small_world.SmallWorld(rows).within(rows.astype(np.float32), 0.95, 16))
+    assert max(len(query) for query, _ in parts) <= 4096
+    assert len({pair for part in parts for pair in zip(*(side.tolist() for side in part))}) == 300 * 300
+
+
 def test_recall_weighs_every_vector_the_same():
     near = np.eye(4, 2000, dtype=bool)
     near[0] = True
