@@ -84,7 +84,9 @@ def test_offers_combine_by_hash_and_spread_busy_customers(spark):
     assert re.search(r"hashpartitioning\(customer_id#\w+, because_product_id#\w+, \d+\), REPARTITION_BY_COL", plan)
 
 
-def test_top_products_shuffle_totals_and_not_single_orders(spark, small_dir):
-    plan = physical(sales.top_products(sales.sales_lines(load_shop(spark, small_dir))))
+def test_top_products_shuffle_totals_and_not_single_orders(spark, small_dir, monkeypatch):
+    lines = sales.sales_lines(load_shop(spark, small_dir))
+    monkeypatch.setattr(sales, "_TASK_LINES", lines.count() // 12)
+    plan = physical(sales.top_products(lines))
     assert re.search(r"hashpartitioning\(order_id#\w+, \d+\), REPARTITION_BY_NUM", plan)
     assert not re.search(r"hashpartitioning\(product_id[^)]*order_id", plan)
