@@ -6,6 +6,10 @@ replaced.  The table is partitioned by id range, and a batch reads and rewrites
 ranges it touches (dynamic partition overwrite), so a batch costs in proportion to its own
 size rather than to the whole table.
 
+That holds where ids rise with load time.  Elsewhere every batch touches most of the table, so each
+batch takes as many load windows as its delivery has loaded before it.  The number of batches then
+grows with the logarithm of the number of windows, and a long backlog doesn't rewrite the table once a month.
+
 What is new is told by files, not by load times: a delivery is the set of files (by path,
 time and size) that no finished run has loaded, so rows that come late with an older load time
 are loaded too.  After each batch a commit record with the delivery and the batch's upper
@@ -72,12 +76,12 @@ def new_files(spark: SparkSession, source: str, name: str, state: str) -> DataFr
 
 
 def new_batches(
-    spark: SparkSession, source: str, name: str, state: str, unit: str, max_batches: int | None
+    spark: SparkSession, source: str, name: str, state: str, unit: str, max_windows: int | None
 ) -> Iterator[tuple[str, DataFrame]]:
     """Name and rows of each batch of a table that isn't loaded yet, oldest load time first.
 
-    A batch is committed when the next one is asked for, after the caller has stored it.  The same
-    name always stands for the same rows.
+    A batch has one or more load windows.  It is committed when the next one is asked for, after the
+    caller has stored it.  The same name always stands for the same rows.
     """
     files = new_files(spark, source, name, state)
     paths = [row["path"] for row in files.select("path").collect()]  # as any read of these files needs
@@ -89,15 +93,18 @@ def new_batches(
     until = None if done is None else done.filter(F.col("delivery") == delivery).agg(F.max("loaded_until")).first()[0]
     rows = spark.read.schema(schemas.TABLES[name]).parquet(*paths)
     starts = load_windows(rows, unit)
-    windows = [pair for pair in zip(starts, [*starts[1:], None]) if until is None or pair[0] >= until]
-    for at, (start, end) in enumerate(windows):
-        if max_batches is not None and at >= max_batches:
-            return
-        yield f"b{delivery}-{start:%Y%m%d%H%M%S}", _window(rows, start, end)
+    at = 0 if until is None else sum(start < until for start in starts)
+    stop = len(starts) if max_windows is None else min(at + max_windows, len(starts))
+    while at < stop:
+        after = min(at + max(at, 1), stop)
+        start, end = starts[at], starts[after] if after < len(starts) else None
+        yield f"b{delivery}-{start:%Y%m%d%H%M%S}-{starts[after - 1]:%Y%m%d%H%M%S}", _window(rows, start, end)
         if end is not None:
             record = spark.createDataFrame([(delivery, end)], "delivery string, loaded_until timestamp_ntz")
             record.write.mode("append").parquet(commits)
-    files.write.mode("append").parquet(join_path(state, "files"))
+        at = after
+    if stop == len(starts):
+        files.write.mode("append").parquet(join_path(state, "files"))
 
 
 def _window(rows: DataFrame, start: dt.datetime, end: dt.datetime | None) -> DataFrame:
@@ -116,8 +123,8 @@ def merge_order_positions(
 ) -> DataFrame:
     """Merge positions into a curated table by id, batch by batch in load order.
 
-    ``max_batches`` stops after that many batches (as an interrupted run would); calling
-    again resumes after the last committed batch.  Returns the curated table.
+    ``max_batches`` stops after that many load windows of ``unit`` (as an interrupted run would);
+    calling again resumes after the last committed batch.  Returns the curated table.
     """
     target = target or scratch_folder(spark, "positions")
     table, state = join_path(target, "table"), join_path(target, "_load_state")
