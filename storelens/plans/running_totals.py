@@ -44,7 +44,8 @@ def _counted_first(rows: DataFrame, key: str, table: str, counted: DataFrame | N
         others = in_touched_ranges(known.filter(F.col("batch") != batch), rows)
         rows = rows.join(others.join(F.broadcast(counted), "batch", "left_semi").select(key), key, "left_anti")
     own = join_path(table, f"batch={batch}")
-    rows.write.mode("overwrite").partitionBy(ID_RANGE).parquet(own)
+    # Dealt by range, or every task would write a small file for each range.
+    rows.repartition(ID_RANGE).write.mode("overwrite").partitionBy(ID_RANGE).parquet(own)
     return rows.sparkSession.read.schema(rows.schema).parquet(own)
 
 
