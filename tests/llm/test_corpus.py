@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from storelens.llm import chat, embeddings, fingerprints, lines, mixing, pieces, private_data, quality, shingles, small_world, substrings
+from storelens.plans.storage import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # The extra columns clash with names that the operators use themselves.
@@ -216,6 +217,14 @@ def test_repeated_lines(spark):
     assert lines.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_keys_of_lines_are_compared_without_other_columns(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(lines, "materialize", lambda df: stored.append(df.columns) or materialize(df))
+    docs = documents(spark, ["a line that is long enough for one edit", "a line that was long enough for one edit"])
+    assert [r["doc_id"] for r in lines.repeated_lines(docs).collect()] == [3]
+    assert {tuple(sorted(columns)) for columns in stored if "key" in columns and "line" not in columns} == {("before", "code", "key")}
+
+
 def test_every_single_edit_is_found(spark):
     rng = random.Random(2)
     base = "".join(rng.choice("abcdef ") for _ in range(39)) + "z"
