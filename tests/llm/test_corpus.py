@@ -222,7 +222,26 @@ def test_keys_of_lines_are_compared_without_other_columns(spark, monkeypatch):
     monkeypatch.setattr(lines, "materialize", lambda df: stored.append(df.columns) or materialize(df))
     docs = documents(spark, ["a line that is long enough for one edit", "a line that was long enough for one edit"])
     assert [r["doc_id"] for r in lines.repeated_lines(docs).collect()] == [3]
-    assert {tuple(sorted(columns)) for columns in stored if "key" in columns and "line" not in columns} == {("before", "code", "key")}
+    assert {tuple(sorted(columns)) for columns in stored if "key" in columns and "line" not in columns} == {("code", "key")}
+
+
+def test_passages_that_a_line_repeats_may_change_at_one_place(spark):
+    rng = random.Random(4)
+    passage = sentence(rng, count=24).split(" ")
+    changed = [w + "x" if i % 3 == 1 else w for i, w in enumerate(passage)]
+    docs = documents(spark, [" ".join(passage * 4), " ".join(changed + passage * 3)])
+    assert [r["doc_id"] for r in lines.repeated_lines(docs).collect()] == [3]
+
+
+def test_groups_of_variants_are_compared_in_steps(spark, monkeypatch):
+    rng = random.Random(6)
+    base = sentence(rng, count=60).split(" ")
+    every = [" ".join(rng.choice(["other", "words"]) if rng.random() < 0.04 else w for w in base) for _ in range(40)]
+    late = {3 * i for i, a in enumerate(every) if any(edit_distance(a, b) <= min(len(a), len(b)) // 12 for b in every[:i])}
+    compared, near = [], lines._near
+    monkeypatch.setattr(lines, "_near", lambda pairs, texts: compared.append(pairs.count()) or near(pairs, texts))
+    assert {r["doc_id"] for r in lines.repeated_lines(documents(spark, every)).collect()} == late
+    assert len(compared) > 1 and sum(compared) < 40 * 39 / 2 / 4
 
 
 def test_every_single_edit_is_found(spark):
