@@ -170,11 +170,12 @@ def similar_documents(docs: DataFrame, length: int = 5, percent: int = 80) -> Da
         known.where("n_shingles > 0").groupBy("code", "code2", "n_shingles").agg(F.min("doc_id").alias("doc"))
     )
     only = known.join(classes.select(F.col("doc").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    listed = only.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "shingle"))
+    marks = materialize(only.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), *_PARITY))
+    # Most shingles belong to one document alone, so their many rows have no more than that takes.
+    listed = only.select(F.col("doc_id").alias("doc"), F.posexplode("prefix").alias("place", "shingle"))
     shared = listed.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("doc").alias("center")).where("docs > 1")
     postings = materialize(listed.join(shared, "shingle"))
-    seek = materialize(probes(postings, percent))
-    marks = materialize(only.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), *_PARITY))
+    seek = materialize(probes(postings.join(marks.select("doc", "n"), "doc"), percent))
 
     centers = shared_centers(postings, seek)
     stars = materialize(_possible(centers, marks, percent))
