@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -335,6 +336,20 @@ def test_pieces_against_all_segmentations(spark, texts):
     assert back == {i * 3: t or "" for i, t in enumerate(texts)}
 
 
+def test_two_segmentations_are_the_first_of_several():
+    model = pieces.read_model()
+    two, more = pieces.Segmenter(model, 2), pieces.Segmenter(model, 3)
+    rng = random.Random(7)
+    made = ["".join(rng.choice(["th", "e", "er", " ", "\n", "é", "門", "%", "☃", "in", "tion"]) for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    calls, encoder = [], two.processor
+    two.processor = SimpleNamespace(unk_id=encoder.unk_id, encode=lambda *args, **more: calls.append(args) or encoder.encode(*args, **more))
+    for text, got in zip(made, two.encode_all(made)):
+        best, ids, others, _ = more.encode(text)
+        assert got[:2] == (best, ids) and [loss for loss, _ in got[2]] == pytest.approx([loss for loss, _ in others[:1]])
+        assert all(encoder.decode(np.frombuffer(code, np.int32).tolist()) == text and code != ids for _, code in got[2])
+    assert len(calls) <= 2  # new parts of all texts go to the model's encoder together
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(6)
     centers = rng.normal(size=(40, 16))
